@@ -12,7 +12,6 @@ harmless.
 
 from __future__ import annotations
 
-import os
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -50,6 +49,8 @@ def merge_latest(spark: SparkSession, path: str, new_rows: DataFrame, keys: Sequ
     the shared checkpoint folder before the overwrite, which cuts the lineage
     to the files being replaced.
     """
+    from tessera.session import shared_dir
+    shared_dir(spark)
     fresh = latest_per_key(new_rows, keys, order)
     if _exists(spark, path):
         reader = spark.read.schema(schema) if schema else spark.read
@@ -66,11 +67,3 @@ def merge_latest(spark: SparkSession, path: str, new_rows: DataFrame, keys: Sequ
 def read_merged(spark: SparkSession, path: str, columns: Sequence[str], schema: str | None = None) -> DataFrame:
     reader = spark.read.schema(schema) if schema else spark.read
     return reader.parquet(path).select(*columns)
-
-
-def local_path(path: str) -> str:
-    return path[len("file:"):] if path.startswith("file:") else path
-
-
-def path_exists(path: str) -> bool:
-    return os.path.exists(local_path(path))
