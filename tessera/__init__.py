@@ -14,3 +14,18 @@ Sub-packages:
 """
 
 __all__ = ["sources", "functions", "operators", "plans", "streaming"]
+
+
+def _ship_by_value() -> None:
+    """Pickle this package's functions by value, so Python workers on any
+    executor can run its kernels without the package being installed there."""
+    import sys
+
+    try:
+        from pyspark import cloudpickle
+    except ImportError:
+        return
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+_ship_by_value()
