@@ -432,3 +432,34 @@ c AS (SELECT collection, split, count(*) AS rows, count(*) FILTER (WHERE {_GOOD}
 SELECT c.collection, c.split, rows, good, labelled, shapes, min_value, max_value
 FROM c LEFT JOIN r USING (collection, split)
 """
+
+
+# ------------------------------------------------------------------ user sample functions
+
+def brightness_histogram(pdf):
+    """Example user decoder: luminance histogram (16 bins) and mean brightness
+    of each good image, computed from its raw bytes."""
+    import pandas as pd
+    rows = []
+    for image_id, collection, h, w, c, data in zip(pdf["image_id"], pdf["collection"], pdf["height"],
+                                                   pdf["width"], pdf["n_channels"], pdf["data"]):
+        px = np.frombuffer(data, np.uint8).reshape(h, w, c).astype(np.float64)
+        lum = px[:, :, 0] if c == 1 else px[:, :, :3] @ np.array([0.299, 0.587, 0.114])
+        hist = np.histogram(lum, bins=16, range=(0, 256))[0]
+        rows.append((image_id, collection, float(lum.mean() / 255.0), hist.astype(np.int64)))
+    return pd.DataFrame(rows, columns=["image_id", "collection", "brightness", "histogram"])
+
+
+def custom_sample_transform(spark: SparkSession, root: str, fn=brightness_histogram,
+                            schema: str = "image_id bigint, collection string, brightness double, "
+                                          "histogram array<bigint>") -> DataFrame:
+    """Run a user-supplied function over batches of good images."""
+    from tessera.operators.udf import map_samples
+    return map_samples(good_images(images(spark, root)), fn, schema,
+                       ["image_id", "collection", "height", "width", "n_channels", "data"])
+
+
+NAMED_SPLIT_READ_SQL = f"""
+SELECT image_id, label, height, width, n_channels, data FROM images
+WHERE collection = 'digits' AND split = 'test' AND {_GOOD}
+"""

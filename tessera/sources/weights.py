@@ -116,3 +116,10 @@ def params_frame(spark: SparkSession, layers: list[dict]) -> DataFrame:
     return spark.createDataFrame(
         model_rows(layers),
         "layer int, kind string, param string, activation string, shape array<int>, data array<float>")
+
+
+LATEST_CHECKPOINT_SQL = """
+WITH cur AS (SELECT model_key, max({'s': saved_at, 'r': run_id}) AS v FROM model_weights GROUP BY model_key)
+SELECT w.model_key, w.layer, w.param, w.run_id, w.saved_at, w.kind, w.activation, w.shape, w.data
+FROM model_weights w JOIN cur ON w.model_key = cur.model_key AND w.saved_at = cur.v.s AND w.run_id = cur.v.r
+"""
