@@ -44,8 +44,9 @@ def merge_latest(spark: SparkSession, path: str, new_rows: DataFrame, keys: Sequ
                  order: Sequence[str], partition_by: str, schema: str | None = None) -> None:
     """Merge ``new_rows`` into the table at ``path`` keeping the latest row per key.
 
-    ``partition_by`` must be one of ``keys``; each touched partition is rebuilt
-    from its old rows and the new ones.  The merged rows are checkpointed to
+    ``partition_by`` must be one of ``keys`` (or derived from them, so a key
+    never changes partition); each touched partition is rebuilt from its old
+    rows and the new ones and written as one file.  The merged rows are checkpointed to
     the shared checkpoint folder before the overwrite, which cuts the lineage
     to the files being replaced.
     """
@@ -60,7 +61,7 @@ def merge_latest(spark: SparkSession, path: str, new_rows: DataFrame, keys: Sequ
         merged = latest_per_key(old.unionByName(fresh), keys, order).checkpoint()
     else:
         merged = fresh
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (merged.repartition(partition_by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(partition_by).parquet(path))
 
 

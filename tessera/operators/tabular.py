@@ -24,9 +24,10 @@ def group_stat(df: DataFrame, keys: Sequence[str], col: str, stat: str, out: str
     """Per-group ``mean`` or exact ``median`` of the non-null values of ``col``.
 
     The result has one row per group; rows with a NULL key form no group that
-    can be joined back.  Mean is a partial/final hash aggregate; the exact
-    median buffers each group's values (use :func:`approx_group_median` for
-    very large groups).
+    can be joined back.  Mean is a partial/final hash aggregate.  The exact
+    median keeps a value -> count map per group (merged map-side), so its
+    buffer grows with the distinct values of a group, not its rows; for
+    high-cardinality values use :func:`approx_group_median`.
     """
     agg = F.avg(col) if stat == "mean" else F.median(col)
     return df.groupBy(*keys).agg(agg.alias(out))
@@ -79,6 +80,24 @@ def fit_vocabulary(df: DataFrame, col: str) -> DataFrame:
     return values.withColumn("index", (F.row_number().over(Window.orderBy("value")) - 1).cast("int"))
 
 
+def fit_vocabularies(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Vocabularies of several category columns in one aggregate: a one-row
+    table with, per column, its distinct non-null values sorted by code point.
+    Each task keeps only its local distinct values before the shuffle, so the
+    cost is bounded by the categories, not the rows."""
+    return df.agg(*[F.array_sort(F.collect_set(c)).alias(f"{c}__vocab") for c in cols])
+
+
+def encode_with_vocabularies(df: DataFrame, vocab: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Replace each category by its 0-based index in its vocabulary (NULL when
+    unseen); the one-row vocabulary table is broadcast."""
+    joined = df.crossJoin(F.broadcast(vocab))
+    for c in cols:
+        idx = F.array_position(F.col(f"{c}__vocab"), F.col(c))
+        joined = joined.withColumn(c, F.when(idx > 0, (idx - 1).cast("int")))
+    return joined.drop(*[f"{c}__vocab" for c in cols])
+
+
 def encode_with_vocabulary(df: DataFrame, col: str, vocab: DataFrame) -> DataFrame:
     """Replace a category column by its vocabulary index (NULL when unseen)."""
     v = vocab.select(F.col("value").alias("_v"), F.col("index").alias("_i"))

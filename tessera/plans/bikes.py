@@ -21,7 +21,7 @@ HOUR_KEY = ["station_id", "dteday", "hr"]
 ARRIVAL_ORDER = ["recorded_at", "reading_id"]
 CURRENT_COLUMNS = ["station_id", "dteday", "hr", "reading_id", "cnt", "registered", "casual", "recorded_at"]
 CURRENT_SCHEMA = ("station_id bigint, dteday string, hr int, reading_id bigint, cnt int, registered int, "
-                  "casual int, recorded_at timestamp")
+                  "casual int, recorded_at timestamp, month string")
 X_FIELDS = ["reading_id", "day", "season", "yr", "mnth", "hr", "holiday", "weekday", "workingday",
             "temp_z", "atemp", "hum", "windspeed", "casual", "registered"]
 
@@ -34,9 +34,10 @@ def current_readings(readings: DataFrame, columns=None) -> DataFrame:
 
 def upsert_readings(spark: SparkSession, path: str, batch: DataFrame) -> None:
     """Merge one arriving batch into the current-readings table at ``path``
-    (partitioned by day); replaying a batch changes nothing."""
-    merge_latest(spark, path, batch.select(*CURRENT_COLUMNS), HOUR_KEY, ARRIVAL_ORDER, "dteday",
-                 schema=CURRENT_SCHEMA)
+    (partitioned by month, so late readings rewrite only the months they
+    touch); replaying a batch changes nothing."""
+    rows = batch.select(*CURRENT_COLUMNS).withColumn("month", F.substring("dteday", 1, 7))
+    merge_latest(spark, path, rows, [*HOUR_KEY, "month"], ARRIVAL_ORDER, "month", schema=CURRENT_SCHEMA)
 
 
 def bike_reading_upsert(spark: SparkSession, root: str, path: str | None = None, n_batches: int = 3) -> DataFrame:

@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.operators.ranking import assign_split, value_rank
-from tessera.operators.tabular import (collapse_categories, encode_with_vocabulary,
-                                       fit_vocabulary, impute_group_mean, impute_group_median,
+from tessera.operators.tabular import (collapse_categories, encode_with_vocabularies,
+                                       fit_vocabularies, impute_group_mean, impute_group_median,
                                        strip_blanks, zip_by_id)
 from tessera.sources.tables import read_table
 
@@ -39,8 +39,8 @@ def passenger_feature_table(passengers: DataFrame, seed=SEED) -> DataFrame:
           .withColumn("alone", F.when(F.col("family_num") == 0, 1).otherwise(0))
           .withColumn("honorific", collapse_categories(F.col("honorific"), HONORIFICS_KEPT))
           .withColumn("embarked", F.coalesce(F.col("embarked"), F.lit("missing"))))
-    for col in ("sex", "embarked", "honorific"):
-        df = encode_with_vocabulary(df, col, fit_vocabulary(df, col))
+    categories = ["sex", "embarked", "honorific"]
+    df = encode_with_vocabularies(df, fit_vocabularies(df, categories), categories)
     df = df.withColumn("_labelled", F.col("survived").isNotNull())
 
     def sizes(n):
