@@ -135,7 +135,8 @@ def dataset_profile(spark: SparkSession, root: str) -> DataFrame:
 def classifier_rows(df: DataFrame, seed=SEED) -> DataFrame:
     """Good labelled digit and colour images with validation held out: per
     collection floor(n / 12) of the n train images become 'validation'."""
-    rows = good_images(df).where(F.col("label").isNotNull() & F.col("collection").isin("digits", "colour"))
+    rows = (good_images(df).where(F.col("label").isNotNull() & F.col("collection").isin("digits", "colour"))
+            .select("image_id", "collection", "split", "label"))
     train = rows.where(F.col("split") == "train")
     rest = rows.where(F.col("split") != "train")
 
@@ -151,7 +152,8 @@ def classifier_rows(df: DataFrame, seed=SEED) -> DataFrame:
 def feature_vectors(df: DataFrame, keep: list[str]) -> DataFrame:
     """Normalised, flattened channel-first features (fixed per-collection
     constants) for digit and colour images; ``keep`` must name ``collection``."""
-    fields = {"image_id": "bigint", "collection": "string", "split": "string", "label": "bigint"}
+    fields = {"image_id": "bigint", "collection": "string", "split": "string", "label": "bigint",
+              "batch_id": "int"}
     schema = ", ".join([f"{k} {fields[k]}" for k in keep] + ["features array<double>"])
 
     def fn(x, grp):
@@ -166,15 +168,18 @@ def feature_vectors(df: DataFrame, keep: list[str]) -> DataFrame:
 
 
 def image_set_batch_table(df: DataFrame, seed=SEED, batch_size: int = BATCH_SIZE) -> DataFrame:
+    """Splits and batch ids are dealt on the ids alone (the ranking windows
+    never move pixel data); the dealt ids, a small table, are then joined to
+    the images (AQE broadcasts them from their measured size) and the
+    features computed in one narrow map."""
     rows = classifier_rows(df, seed)
     train = assign_batches(rows.where(F.col("split") == "train"), "image_id", batch_size, seed,
                            epoch=1, by=["collection"])
     others = rows.where(F.col("split") != "train").withColumn("batch_id", F.lit(None).cast("int"))
-    dealt = train.unionByName(others)
-    feats = feature_vectors(dealt, ["image_id", "collection", "split", "label"])
-    ids = dealt.select("image_id", "batch_id")
-    return feats.join(ids, "image_id").select("image_id", "collection", "split", "batch_id", "label",
-                                              "features")
+    dealt = train.unionByName(others).join(
+        df.select("image_id", "height", "width", "n_channels", "data"), "image_id")
+    feats = feature_vectors(dealt, ["image_id", "collection", "split", "batch_id", "label"])
+    return feats.select("image_id", "collection", "split", "batch_id", "label", "features")
 
 
 def image_set_batches(spark: SparkSession, root: str, seed=SEED) -> DataFrame:
