@@ -38,10 +38,13 @@ def images(spark: SparkSession, root: str) -> DataFrame:
 # ------------------------------------------------------------------ catalogue
 
 def image_ingest_validation(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
-    """Judge every image row; with ``out_dir``, store good images partitioned
-    by collection and split under ``good/`` and bad rows with their reason
-    under ``quarantine/``."""
+    """Judge every image row, store good images partitioned by collection and
+    split under ``out_dir/good`` and bad rows with their reason under
+    ``out_dir/quarantine`` (``out_dir`` is a fresh folder by default)."""
     judged = image_status(images(spark, root))
+    if out_dir is None:
+        from tessera.session import fresh_dir
+        out_dir = fresh_dir(spark, "image-ingest")
     if out_dir:
         judged = judged.checkpoint()
         (judged.where(F.col("status") == "good").drop("status", "reason")

@@ -52,15 +52,31 @@ def passenger_feature_table(passengers: DataFrame, seed=SEED) -> DataFrame:
     return df.select(*FEATURE_COLUMNS)
 
 
-def passenger_features(spark: SparkSession, root: str, seed=SEED) -> DataFrame:
+def passenger_feature_frame(spark: SparkSession, root: str, seed=SEED) -> DataFrame:
+    """The feature table as a lazy plan over the manifest (declared schema)."""
     return passenger_feature_table(read_table(spark, root, "passengers"), seed)
 
 
+FEATURE_SCHEMA = ("passenger_id bigint, pclass int, sex int, age double, sibsp int, parch int, fare double, "
+                  "embarked int, fare_mean double, honorific int, family_num int, alone int, survived int, "
+                  "split string")
+
+
 def write_feature_table(features: DataFrame, path: str) -> None:
     """Store the feature table partitioned by its split column."""
     features.write.mode("overwrite").partitionBy("split").parquet(path)
 
 
+def passenger_features(spark: SparkSession, root: str, seed=SEED, path: str | None = None) -> DataFrame:
+    """Compute the feature table, store it partitioned by split at ``path`` (a
+    fresh folder under the checkpoint folder by default) and return it."""
+    if path is None:
+        from tessera.session import fresh_dir
+        path = fresh_dir(spark, "passenger-features")
+    write_feature_table(passenger_feature_frame(spark, root, seed), path)
+    return spark.read.schema(FEATURE_SCHEMA).parquet(path).select(*FEATURE_COLUMNS)
+
+
 def approx_age_median_impute(spark: SparkSession, root: str) -> DataFrame:
     """Fill missing ages with an approximate per-honorific median (a fixed-size
     quantile sketch per group instead of buffering every age of a group)."""
@@ -72,7 +88,7 @@ def approx_age_median_impute(spark: SparkSession, root: str) -> DataFrame:
 
 def zip_features_labels(spark: SparkSession, root: str, seed=SEED) -> DataFrame:
     """Feature rows and label rows side by side by id; no rows when misaligned."""
-    left = passenger_features(spark, root, seed).drop("survived", "split")
+    left = passenger_feature_frame(spark, root, seed).drop("survived", "split")
     right = read_table(spark, root, "passengers").select("passenger_id", "survived")
     out = zip_by_id(left, right, "passenger_id")
     return out.select("passenger_id", "pclass", "sex", "age", "fare", "honorific", "family_num",

@@ -48,8 +48,11 @@ METRICS_SCHEMA = ("run_id string, epoch int, project string, train_loss double,
 
 
 def run_metrics_log(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    """Append the epoch log to the metrics table at ``path`` (a fresh folder by
+    default) and return the table."""
     if path is None:
-        return run_metrics_table(spark, root)
+        from tessera.session import fresh_dir
+        path = fresh_dir(spark, "run-metrics")
     append_run_metrics(spark, read_table(spark, root, "epoch_log"), read_table(spark, root, "training_runs"), path)
     return read_merged(spark, path, METRIC_COLUMNS, METRICS_SCHEMA)
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tessera.functions.activations import argmax
 from tessera.operators.models import score_vectors
 from tessera.plans.housing import housing_features
-from tessera.plans.passengers import FEATURE_ORDER, passenger_features
+from tessera.plans.passengers import FEATURE_ORDER, passenger_feature_frame
 from tessera.plans.wine import wine_features
 from tessera.sources.tables import read_table
 from tessera.sources.weights import load_latest_model
@@ -22,18 +22,21 @@ def survival_from_scores(scores) -> F.Column:
 
 
 def passenger_survival_predictions(spark: SparkSession, root: str, csv_path: str | None = None) -> DataFrame:
-    """Predictions for every passenger without a label; with ``csv_path`` the
-    two-column file is written with a header in passenger_id order."""
-    feats = passenger_features(spark, root).where(F.col("survived").isNull())
+    """Predictions for every passenger without a label, written as a
+    two-column CSV with a header in passenger_id order (at ``csv_path``, a
+    fresh folder by default) and returned as read back."""
+    feats = passenger_feature_frame(spark, root).where(F.col("survived").isNull())
     feats = feats.select("passenger_id", F.array(*[F.col(c).cast("double") for c in FEATURE_ORDER]).alias("x"))
     layers = load_latest_model(spark, root, "passenger_mlp")
     scored = score_vectors(spark, feats, layers, "x", ["passenger_id"], "passenger_id bigint")
     out = scored.select("passenger_id",
                         F.when(F.col("scores").isNotNull(), survival_from_scores(F.col("scores")))
                         .cast("int").alias("survived"))
-    if csv_path:
-        write_predictions(out, csv_path)
-    return out
+    if csv_path is None:
+        from tessera.session import fresh_dir
+        csv_path = fresh_dir(spark, "passenger-predictions")
+    write_predictions(out, csv_path)
+    return (spark.read.schema("passenger_id bigint, survived int").option("header", True).csv(csv_path))
 
 
 def write_predictions(df: DataFrame, path: str) -> None:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tessera.operators.ranking import (assign_split, fraction_counts, hash_rank,
                                        value_rank)
+from tessera.operators.matrices import gram_matrix
 from tessera.operators.tabular import fit_scaler, one_hot, standardize_columns
 from tessera.sources.tables import WINE_MEASUREMENTS, read_table
 
@@ -43,9 +44,11 @@ def wine_scaler_fit_apply(spark: SparkSession, root: str, seed=SEED,
     """Fit on train rows, store the one-row statistics table, apply to all rows."""
     df = with_splits(read_table(spark, root, "wine_samples"), seed)
     stats = fit_train_scaler(df)
-    if stats_path:
-        stats.write.mode("overwrite").parquet(stats_path)
-        stats = spark.read.parquet(stats_path)
+    if stats_path is None:
+        from tessera.session import fresh_dir
+        stats_path = fresh_dir(spark, "wine-scaler")
+    stats.write.mode("overwrite").parquet(stats_path)
+    stats = spark.read.parquet(stats_path)
     out = standardize_columns(df, stats, WINE_MEASUREMENTS)
     return out.select("sample_id", "split", "features")
 
@@ -79,13 +82,7 @@ def table_matmul(spark: SparkSession, root: str) -> DataFrame:
     """G = X^T X over complete samples: the 66 distinct products are summed in
     one pass (partial sums per task, one tiny final aggregate), then mirrored."""
     w = read_table(spark, root, "wine_samples").dropna(subset=WINE_MEASUREMENTS)
-    x = [F.col(c).cast("double") for c in WINE_MEASUREMENTS]
-    k = len(x)
-    sums = w.agg(*[F.sum(x[i] * x[j]).alias(f"g_{i}_{j}") for i in range(k) for j in range(i, k)])
-    cells = [F.struct(F.lit(i).alias("i"), F.lit(j).alias("j"),
-                      F.col(f"g_{min(i, j)}_{max(i, j)}").alias("value"))
-             for i in range(k) for j in range(k)]
-    return sums.select(F.explode(F.array(*cells)).alias("c")).select("c.i", "c.j", "c.value")
+    return gram_matrix(w, WINE_MEASUREMENTS)
 
 
 def table_transpose(spark: SparkSession, root: str, block_size: int = 4096) -> DataFrame:

@@ -25,12 +25,14 @@ CORRUPT = "_corrupt_record"
 
 
 def read_delimited(spark: SparkSession, path: str, schema: str, sep: str = ",",
-                   multiline: bool = False) -> tuple[DataFrame, DataFrame]:
+                   multiline: bool = False, converters: dict | None = None) -> tuple[DataFrame, DataFrame]:
     """Read delimited files with a header and a declared schema.
 
     Returns ``(rows, rejects)``: rows parsed cleanly, and rejected lines with
     their ``file`` and ``line`` text.  An empty unquoted field reads as NULL;
-    quotes are doubled inside quoted fields.
+    quotes are doubled inside quoted fields.  ``converters`` maps a column to a
+    function of its Column (for example a date text to its day of month),
+    applied JVM-side after parsing.
     """
     full_schema = f"{schema}, {CORRUPT} string"
     df = (spark.read.schema(full_schema).option("header", True).option("sep", sep)
@@ -41,6 +43,8 @@ def read_delimited(spark: SparkSession, path: str, schema: str, sep: str = ",",
           .withColumn("_file", F.col("_metadata.file_path")))
     df = df.persist()
     rows = df.where(F.col(CORRUPT).isNull()).drop(CORRUPT, "_file")
+    for col, fn in (converters or {}).items():
+        rows = rows.withColumn(col, fn(F.col(col)))
     rejects = df.where(F.col(CORRUPT).isNotNull()).select(F.col("_file").alias("file"),
                                                           F.col(CORRUPT).alias("line"))
     return rows, rejects

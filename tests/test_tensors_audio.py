@@ -74,3 +74,18 @@ def test_spectrogram_matches_direct_dft(spark, sf_dir):
     psd[1:128] *= 2
     assert np.allclose(r["psd"], psd)
     assert 220500 // 1 and (220500 - 256) // 224 + 1 == 984
+
+
+def test_matrix_product_matches_numpy(spark):
+    from tessera.operators.matrices import matrix_product, to_long
+    rng = np.random.default_rng(5)
+    a, b = rng.normal(size=(4, 3)), rng.normal(size=(3, 5))
+    left = spark.createDataFrame([(i, k, float(a[i, k])) for i in range(4) for k in range(3)], "i int, k int, value double")
+    right = spark.createDataFrame([(k, j, float(b[k, j])) for k in range(3) for j in range(5)], "k int, j int, value double")
+    got = np.zeros((4, 5))
+    for r in matrix_product(left, right).collect():
+        got[r["i"], r["j"]] = r["value"]
+    assert np.allclose(got, a @ b)
+    wide = spark.createDataFrame([(i, *map(float, a[i])) for i in range(4)], "id int, x0 double, x1 double, x2 double")
+    longf = {(r["i"], r["k"]): r["value"] for r in to_long(wide, "id", ["x0", "x1", "x2"]).collect()}
+    assert all(abs(longf[(i, k)] - a[i, k]) < 1e-12 for i in range(4) for k in range(3))
