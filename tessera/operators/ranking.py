@@ -55,26 +55,49 @@ def hash_rank(df: DataFrame, id_col: str, seed, *salt, by: Sequence[str] = (), o
 
 
 def value_rank(df: DataFrame, order_col: str, by: Sequence[str] = (), out: str = "rank",
-               total: str | None = None, n_buckets: int = 256) -> DataFrame:
+               total: str | None = None, rows_per_bucket: int = 1_000_000,
+               max_buckets: int = 1024) -> DataFrame:
     """Add ``out``: the 0-based position of each row in ascending ``order_col``
     (ties in any fixed order of the column itself), within each ``by`` group.
 
-    Buckets are quantile ranges of ``order_col``; only the ``n_buckets - 1``
-    boundaries reach the driver.
+    One pass computes the row count and ``max_buckets`` quantiles of
+    ``order_col``; ceil(n / rows_per_bucket) of them become the bucket
+    boundaries, so buckets hold about ``rows_per_bucket`` rows at any size.
+    Only the boundaries reach the driver.  Rows are bucketed by a JVM binary
+    search over the boundaries.
     """
-    probs = [i / n_buckets for i in range(1, n_buckets)]
-    bounds = df.approxQuantile(order_col, probs, 1.0 / (10 * n_buckets)) if n_buckets > 1 else []
-    bounds = sorted(set(float(b) for b in bounds))
+    probs = [i / max_buckets for i in range(1, max_buckets)]
     value = F.col(order_col).cast("double")
-    if bounds:
-        arr = F.array(*[F.lit(b) for b in bounds])
-        bucket = F.size(F.filter(arr, lambda b: b < value))
-    else:
-        bucket = F.lit(0)
-    df = df.withColumn("_b", bucket)
+    stats = df.agg(F.count(F.lit(1)).alias("n"),
+                   F.percentile_approx(value, probs, 10 * max_buckets).alias("q")).first()
+    n_buckets = max(1, min(max_buckets, -(-int(stats["n"] or 0) // rows_per_bucket)))
+    q = [float(v) for v in (stats["q"] or [])]
+    step = max_buckets // n_buckets
+    bounds = sorted(set(q[step - 1::step][:n_buckets - 1])) if n_buckets > 1 else []
+    df = df.withColumn("_b", _bucket_of(df, order_col, bounds))
     return _rank_in_buckets(df, by, "_b", [order_col], out, total).drop("_b")
 
 
+def _bucket_of(df: DataFrame, order_col: str, bounds: list[float]) -> Column:
+    """Number of sorted ``bounds`` below the value (0 for NULL)."""
+    value = F.col(order_col).cast("double")
+    if not bounds:
+        return F.lit(0)
+    if len(bounds) <= 16:
+        return F.size(F.filter(F.array(*[F.lit(b) for b in bounds]), lambda b: b < value))
+    return _count_below(value, bounds, 0, len(bounds))
+
+
+def _count_below(value: Column, bounds: list[float], lo: int, hi: int) -> Column:
+    """Number of sorted ``bounds`` below ``value``, as a balanced tree of
+    comparisons (a binary search that compiles into generated code)."""
+    if lo == hi:
+        return F.lit(lo)
+    mid = (lo + hi) // 2
+    return F.when(F.lit(bounds[mid]) < value, _count_below(value, bounds, mid + 1, hi)).otherwise(
+        _count_below(value, bounds, lo, mid))
+
+
 def fraction_counts(fractions: Sequence[float]) -> Callable[[Column], list[Column]]:
     """Split sizes for fractions of n rows: each floored, then the leftover rows
     dealt one each from the first split on (integer arithmetic, no rounding)."""

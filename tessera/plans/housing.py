@@ -20,9 +20,11 @@ SEED = 42
 WIDTH = len(HOUSING_INPUTS)
 
 
-def housing_feature_table(blocks: DataFrame, seed=SEED) -> DataFrame:
+def housing_feature_table(blocks: DataFrame, seed=SEED, with_split: bool = True) -> DataFrame:
     stats = fit_scaler(blocks, HOUSING_INPUTS, ddof=0)
     df = standardize_columns(blocks, stats, HOUSING_INPUTS)
+    if not with_split:
+        return df.select("block_id", "features", F.col("med_house_value").alias("target"))
     df = assign_split(df, "block_id", ["train", "test"], holdout_counts(0.2), seed)
     return df.select("block_id", "features", F.col("med_house_value").alias("target"), "split")
 
@@ -34,7 +36,8 @@ def housing_features(spark: SparkSession, root: str, seed=SEED) -> DataFrame:
 
 def activation_values(spark: SparkSession, root: str, seed=SEED) -> DataFrame:
     """Each standard activation applied to the standardised median income."""
-    f = housing_features(spark, root, seed).select("block_id", F.col("features")[0].alias("x"))
+    f = housing_feature_table(read_table(spark, root, "housing_blocks"), seed, with_split=False)
+    f = f.select("block_id", F.col("features")[0].alias("x"))
     return f.select("block_id", "x", *[fn(F.col("x")).alias(name) for name, fn in ACTIVATIONS.items()])
 
 

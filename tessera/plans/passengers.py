@@ -30,7 +30,7 @@ def raw_honorific(name_col):
     return strip_blanks(F.get(F.split(name_col, "[,.]", 3), 1))
 
 
-def passenger_feature_table(passengers: DataFrame, seed=SEED) -> DataFrame:
+def passenger_feature_table(passengers: DataFrame, seed=SEED, with_split: bool = True) -> DataFrame:
     """Eleven numeric features, the label and a train/validation/test split."""
     df = impute_group_mean(passengers, ["pclass"], "fare", "fare_mean")
     df = df.withColumn("honorific", raw_honorific(F.col("name")))
@@ -41,6 +41,8 @@ def passenger_feature_table(passengers: DataFrame, seed=SEED) -> DataFrame:
           .withColumn("embarked", F.coalesce(F.col("embarked"), F.lit("missing"))))
     categories = ["sex", "embarked", "honorific"]
     df = encode_with_vocabularies(df, fit_vocabularies(df, categories), categories)
+    if not with_split:
+        return df.select(*FEATURE_COLUMNS[:-1])
     df = df.withColumn("_labelled", F.col("survived").isNotNull())
 
     def sizes(n):
@@ -52,9 +54,9 @@ def passenger_feature_table(passengers: DataFrame, seed=SEED) -> DataFrame:
     return df.select(*FEATURE_COLUMNS)
 
 
-def passenger_feature_frame(spark: SparkSession, root: str, seed=SEED) -> DataFrame:
+def passenger_feature_frame(spark: SparkSession, root: str, seed=SEED, with_split: bool = True) -> DataFrame:
     """The feature table as a lazy plan over the manifest (declared schema)."""
-    return passenger_feature_table(read_table(spark, root, "passengers"), seed)
+    return passenger_feature_table(read_table(spark, root, "passengers"), seed, with_split)
 
 
 FEATURE_SCHEMA = ("passenger_id bigint, pclass int, sex int, age double, sibsp int, parch int, fare double, "
@@ -88,7 +90,7 @@ def approx_age_median_impute(spark: SparkSession, root: str) -> DataFrame:
 
 def zip_features_labels(spark: SparkSession, root: str, seed=SEED) -> DataFrame:
     """Feature rows and label rows side by side by id; no rows when misaligned."""
-    left = passenger_feature_frame(spark, root, seed).drop("survived", "split")
+    left = passenger_feature_frame(spark, root, seed, with_split=False).drop("survived")
     right = read_table(spark, root, "passengers").select("passenger_id", "survived")
     out = zip_by_id(left, right, "passenger_id")
     return out.select("passenger_id", "pclass", "sex", "age", "fare", "honorific", "family_num",

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from tessera.functions.activations import argmax
 from tessera.operators.models import score_vectors
-from tessera.plans.housing import housing_features
+from tessera.plans.housing import housing_feature_table
 from tessera.plans.passengers import FEATURE_ORDER, passenger_feature_frame
-from tessera.plans.wine import wine_features
+from tessera.plans.wine import wine_feature_table
 from tessera.sources.tables import read_table
 from tessera.sources.weights import load_latest_model
 
@@ -25,7 +25,7 @@ def passenger_survival_predictions(spark: SparkSession, root: str, csv_path: str
     """Predictions for every passenger without a label, written as a
     two-column CSV with a header in passenger_id order (at ``csv_path``, a
     fresh folder by default) and returned as read back."""
-    feats = passenger_feature_frame(spark, root).where(F.col("survived").isNull())
+    feats = passenger_feature_frame(spark, root, with_split=False).where(F.col("survived").isNull())
     feats = feats.select("passenger_id", F.array(*[F.col(c).cast("double") for c in FEATURE_ORDER]).alias("x"))
     layers = load_latest_model(spark, root, "passenger_mlp")
     scored = score_vectors(spark, feats, layers, "x", ["passenger_id"], "passenger_id bigint")
@@ -46,7 +46,8 @@ def write_predictions(df: DataFrame, path: str) -> None:
 
 
 def housing_value_scoring(spark: SparkSession, root: str) -> DataFrame:
-    feats = housing_features(spark, root).select("block_id", "features")
+    feats = housing_feature_table(read_table(spark, root, "housing_blocks"), with_split=False)
+    feats = feats.select("block_id", "features")
     layers = load_latest_model(spark, root, "housing_mlp")
     scored = score_vectors(spark, feats, layers, "features", ["block_id"], "block_id bigint")
     target = read_table(spark, root, "housing_blocks").select("block_id", "med_house_value")
@@ -56,7 +57,7 @@ def housing_value_scoring(spark: SparkSession, root: str) -> DataFrame:
 
 
 def wine_quality_scoring(spark: SparkSession, root: str) -> DataFrame:
-    feats = wine_features(spark, root).select("sample_id", "quality", "features")
+    feats = wine_feature_table(read_table(spark, root, "wine_samples"), with_split=False)
     layers = load_latest_model(spark, root, "wine_mlp")
     scored = score_vectors(spark, feats, layers, "features", ["sample_id", "quality"],
                            "sample_id bigint, quality int")

@@ -21,10 +21,12 @@ def with_splits(wine: DataFrame, seed=SEED) -> DataFrame:
     return assign_split(wine, "sample_id", SPLITS, fraction_counts(FRACTIONS), seed)
 
 
-def wine_feature_table(wine: DataFrame, seed=SEED) -> DataFrame:
+def wine_feature_table(wine: DataFrame, seed=SEED, with_split: bool = True) -> DataFrame:
     """Whole-table sample z-scores, a 10-wide one-hot quality and the split."""
     stats = fit_scaler(wine, WINE_MEASUREMENTS, ddof=1)
     df = standardize_columns(wine, stats, WINE_MEASUREMENTS)
+    if not with_split:
+        return df.select("sample_id", "features", "quality")
     df = with_splits(df, seed)
     return df.select("sample_id", "features", "quality",
                      one_hot(F.col("quality"), 10).alias("quality_onehot"), "split")

@@ -52,7 +52,7 @@ def test_one_hot_out_of_range_is_all_zero(spark):
 
 def test_value_rank_with_repeated_values(spark):
     df = spark.createDataFrame([(i, i // 3) for i in range(30)], "id long, v long").repartition(7)
-    ranks = sorted(r["rank"] for r in ranking.value_rank(df, "v", n_buckets=4).collect())
+    ranks = sorted(r["rank"] for r in ranking.value_rank(df, "v", rows_per_bucket=4).collect())
     assert ranks == list(range(30))
 
 
