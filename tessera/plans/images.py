@@ -20,6 +20,7 @@ from tessera.operators.media import (channel_moments, decode_tensors, good_condi
                                      good_images, image_status, map_image_groups,
                                      normalized_features, tensor_channels)
 from tessera.operators.ranking import assign_batches, assign_split
+from tessera.operators.udf import pipeline
 from tessera.sources.tables import read_table
 from tessera.sources.weights import load_latest_model
 
@@ -40,13 +41,14 @@ def images(spark: SparkSession, root: str) -> DataFrame:
 def image_ingest_validation(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Judge every image row, store good images partitioned by collection and
     split under ``out_dir/good`` and bad rows with their reason under
-    ``out_dir/quarantine`` (``out_dir`` is a fresh folder by default)."""
+    ``out_dir/quarantine`` (``out_dir`` is a fresh folder by default).  Each
+    output is its own filtered scan of the catalogue: re-reading is cheaper
+    than materialising every image once more."""
     judged = image_status(images(spark, root))
     if out_dir is None:
         from tessera.session import fresh_dir
         out_dir = fresh_dir(spark, "image-ingest")
     if out_dir:
-        judged = judged.checkpoint()
         (judged.where(F.col("status") == "good").drop("status", "reason")
          .write.mode("overwrite").partitionBy("collection", "split").parquet(f"{out_dir}/good"))
         (judged.where(F.col("status") == "bad")
@@ -209,8 +211,14 @@ def dropout_masks(spark: SparkSession, root: str, p: float = 0.5, seed=SEED,
 
 # ------------------------------------------------------------------ feature maps
 
-def _digits(df: DataFrame) -> DataFrame:
-    return good_images(df).where(F.col("collection") == "digits")
+def _in_collection(name: str):
+    return lambda df: df.where(F.col("collection") == name)
+
+
+def digit_images(df: DataFrame) -> DataFrame:
+    """Good images of the digits collection (the shared scoring input, used
+    unchanged by batch and stream scoring)."""
+    return pipeline(good_images, _in_collection("digits"))(df)
 
 
 def _digit_inputs(x: np.ndarray) -> np.ndarray:
@@ -231,7 +239,7 @@ def _map_conv(spark, root, schema, post):
         maps = K.conv2d(_digit_inputs(x), w, b)
         return post(maps)
 
-    return map_image_groups(_digits(images(spark, root)), ["image_id"], schema, fn)
+    return map_image_groups(digit_images(images(spark, root)), ["image_id"], schema, fn)
 
 
 def conv_feature_maps(spark: SparkSession, root: str) -> DataFrame:
@@ -302,7 +310,7 @@ def row_matmul(spark: SparkSession, root: str) -> DataFrame:
         m = x[:, 0]
         g = np.einsum("nik,njk->nij", m, m)
         return {"values": list(g.reshape(g.shape[0], -1))}
-    return map_image_groups(_digits(images(spark, root)), ["image_id"],
+    return map_image_groups(digit_images(images(spark, root)), ["image_id"],
                             "image_id bigint, values array<double>", fn)
 
 
@@ -334,13 +342,13 @@ def score_images(spark: SparkSession, df: DataFrame, layers: list[dict], keep: l
 
 
 def _test_digits(spark, root, labelled=True):
-    df = _digits(images(spark, root)).where(F.col("split") == "test")
+    df = digit_images(images(spark, root)).where(F.col("split") == "test")
     return df.where(F.col("label").isNotNull()) if labelled else df
 
 
 def digits_cnn_scoring(spark: SparkSession, root: str) -> DataFrame:
     layers = load_latest_model(spark, root, "digits_cnn")
-    s = score_images(spark, _digits(images(spark, root)), layers, ["image_id"])
+    s = score_images(spark, digit_images(images(spark, root)), layers, ["image_id"])
     return s.select("image_id", "scores", argmax(F.col("scores")).alias("predicted"))
 
 

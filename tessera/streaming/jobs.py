@@ -24,12 +24,14 @@ from pyspark.sql import functions as F
 from tessera.operators.merge import merge_latest, read_merged
 from tessera.plans import bikes as B
 from tessera.plans import runs as R
-from tessera.plans.images import _digits, score_images
+from tessera.plans.images import digit_images, score_images
 from tessera.functions.activations import argmax
 from tessera.session import fresh_dir
 from tessera.sources.tables import SCHEMAS, read_table, table_path
 from tessera.sources.weights import load_latest_model
 
+# Buckets of the merged stream tables: a micro-batch rewrites only the buckets
+# it touches, so raise this with the table size to keep rewrites small.
 N_BUCKETS = 16
 
 
@@ -143,7 +145,7 @@ def image_stream_scoring(spark: SparkSession, root: str, out_dir: str | None = N
     is current at start; predictions append to a Parquet sink exactly once."""
     out_dir = out_dir or fresh_dir(spark, "image-stream")
     layers = load_latest_model(spark, root, "digits_fcn")
-    stream = _digits(read_stream(spark, root, "images", max_files))
+    stream = digit_images(read_stream(spark, root, "images", max_files))
     scored = score_images(spark, stream, layers, ["image_id", "label"])
     preds = scored.select("image_id", "label", argmax(F.col("scores")).alias("predicted"))
     _run(preds.writeStream.format("parquet").option("path", f"{out_dir}/predictions")

@@ -69,6 +69,6 @@ def test_image_stream_scoring_once_per_image(spark, sf_dir, tmp_path):
     again = S.image_stream_scoring(spark, sf_dir, out_dir=out)
     ids = [r["image_id"] for r in again.collect()]
     assert len(ids) == len(set(ids)) == got.count()
-    from tessera.plans.images import _digits
-    want = _digits(spark.read.parquet(f"{sf_dir}/images.parquet")).count()
+    from tessera.plans.images import digit_images
+    want = digit_images(spark.read.parquet(f"{sf_dir}/images.parquet")).count()
     assert len(ids) == want
