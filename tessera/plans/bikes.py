@@ -180,3 +180,23 @@ SELECT station_id, dteday,
   list(CAST(cnt AS DOUBLE) ORDER BY hr) AS y
 FROM z GROUP BY station_id, dteday
 """
+
+_KEY = "CAST(station_id AS VARCHAR) || ':' || dteday"
+
+BIKE_SEQUENCE_BATCHES_SQL = f"""
+WITH d AS ({BIKE_DAY_SEQUENCES_SQL}),
+r AS (SELECT *, row_number() OVER (ORDER BY ('0x' || substr(md5('42:split:' || {_KEY}), 1, 8))::BIGINT, {_KEY}) - 1 AS r,
+             count(*) OVER () AS n FROM d),
+s AS (SELECT *, CASE WHEN r < (n * 7) // 10 + (CASE WHEN n - (n * 7) // 10 - (n * 2) // 10 - n // 10 > 0 THEN 1 ELSE 0 END)
+                       THEN 'train'
+                     WHEN r < (n * 7) // 10 + (n * 2) // 10
+                              + (CASE WHEN n - (n * 7) // 10 - (n * 2) // 10 - n // 10 > 0 THEN 1 ELSE 0 END)
+                              + (CASE WHEN n - (n * 7) // 10 - (n * 2) // 10 - n // 10 > 1 THEN 1 ELSE 0 END)
+                       THEN 'validation' ELSE 'test' END AS split FROM r),
+b AS (SELECT station_id, dteday,
+             row_number() OVER (ORDER BY ('0x' || substr(md5('42:batch:1:' || {_KEY}), 1, 8))::BIGINT, {_KEY}) - 1 AS q,
+             count(*) OVER () AS m FROM s WHERE split = 'train')
+SELECT s.station_id, s.dteday, s.split,
+  CASE WHEN b.q < (b.m // 32) * 32 THEN CAST(b.q // 32 AS INTEGER) END AS batch_id, s.x, s.y
+FROM s LEFT JOIN b USING (station_id, dteday)
+"""

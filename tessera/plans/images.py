@@ -479,3 +479,30 @@ NAMED_SPLIT_READ_SQL = f"""
 SELECT image_id, label, height, width, n_channels, data FROM images
 WHERE collection = 'digits' AND split = 'test' AND {_GOOD}
 """
+
+
+def _hash_sql(prefix: str, col: str) -> str:
+    return f"('0x' || substr(md5('{prefix}' || CAST({col} AS VARCHAR)), 1, 8))::BIGINT"
+
+
+_CH = "CASE WHEN n_channels = 4 THEN 3 ELSE n_channels END"
+_MEAN = "CASE WHEN collection = 'digits' THEN 0.1307 ELSE [0.4915, 0.4823, 0.4468][c + 1] END"
+_STD = "CASE WHEN collection = 'digits' THEN 0.3081 ELSE [0.2470, 0.2435, 0.2616][c + 1] END"
+
+IMAGE_SET_BATCHES_SQL = f"""
+WITH g AS (SELECT * FROM images WHERE {_GOOD} AND label IS NOT NULL AND collection IN ('digits', 'colour')),
+tr AS (SELECT image_id, collection, row_number() OVER (PARTITION BY collection ORDER BY h, image_id) - 1 AS r,
+              count(*) OVER (PARTITION BY collection) AS n
+       FROM (SELECT image_id, collection, {_hash_sql('42:split:', 'image_id')} AS h FROM g WHERE split = 'train')),
+sp AS (SELECT image_id, collection, CASE WHEN r < n - n // 12 THEN 'train' ELSE 'validation' END AS split2 FROM tr),
+bt AS (SELECT image_id, CAST((row_number() OVER (PARTITION BY collection ORDER BY h, image_id) - 1) // 2048 AS INTEGER)
+              AS batch_id
+       FROM (SELECT image_id, collection, {_hash_sql('42:batch:1:', 'image_id')} AS h FROM sp WHERE split2 = 'train'))
+SELECT g.image_id, g.collection, coalesce(sp.split2, g.split) AS split, bt.batch_id, g.label,
+  list_transform(range({_CH} * height * width), lambda i: (
+    {_BYTE.format(k="(i % (height * width)) * n_channels + i // (height * width)")} / 255.0
+    - (CASE WHEN g.collection = 'digits' THEN 0.1307 ELSE [0.4915, 0.4823, 0.4468][i // (height * width) + 1] END))
+    / (CASE WHEN g.collection = 'digits' THEN 0.3081 ELSE [0.2470, 0.2435, 0.2616][i // (height * width) + 1] END))
+    AS features
+FROM g LEFT JOIN sp USING (image_id) LEFT JOIN bt USING (image_id)
+"""

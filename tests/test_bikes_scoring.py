@@ -89,3 +89,7 @@ def test_tabular_scoring(spark, sf_dir, tmp_path):
     assert hv.where("squared_error < 0").count() == 0
     wq = S.wine_quality_scoring(spark, sf_dir)
     assert wq.where("predicted IS NOT NULL AND (predicted < 0 OR predicted > 9)").count() == 0
+
+
+def test_sequence_batches_match_sql(spark, sf_dir, duck):
+    assert_same(B.bike_sequence_batches(spark, sf_dir), duck, B.BIKE_SEQUENCE_BATCHES_SQL)

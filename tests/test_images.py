@@ -140,3 +140,7 @@ def test_resize_identity_and_golden(spark, sf_dir):
     assert np.allclose(K.resize_bilinear(img, 8, 8), img)
     up = K.resize_bilinear(np.array([[[0.0, 1.0]]]), 1, 4)
     assert np.allclose(up[0, 0], [0.0, 0.25, 0.75, 1.0])
+
+
+def test_image_set_batches_match_sql(spark, sf_dir, duck):
+    assert_same(I.image_set_batches(spark, sf_dir), duck, I.IMAGE_SET_BATCHES_SQL)
