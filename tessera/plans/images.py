@@ -506,3 +506,16 @@ SELECT g.image_id, g.collection, coalesce(sp.split2, g.split) AS split, bt.batch
     AS features
 FROM g LEFT JOIN sp USING (image_id) LEFT JOIN bt USING (image_id)
 """
+
+
+def digits_confusion_matrix(spark: SparkSession, root: str) -> DataFrame:
+    """Counts of (label, predicted) for the current dense digit model over all
+    labelled test digits: the full confusion matrix, zero cells included."""
+    layers = load_latest_model(spark, root, "digits_fcn")
+    s = score_images(spark, _test_digits(spark, root), layers, ["image_id", "label"])
+    counts = s.groupBy("label", argmax(F.col("scores")).cast("bigint").alias("predicted")).agg(
+        F.count(F.lit(1)).alias("images"))
+    cells = spark.range(10).select(F.col("id").alias("label")).crossJoin(
+        spark.range(10).select(F.col("id").alias("predicted")))
+    return (cells.join(counts, ["label", "predicted"], "left")
+            .select("label", "predicted", F.coalesce("images", F.lit(0)).cast("bigint").alias("images")))

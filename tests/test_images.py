@@ -144,3 +144,11 @@ def test_resize_identity_and_golden(spark, sf_dir):
 
 def test_image_set_batches_match_sql(spark, sf_dir, duck):
     assert_same(I.image_set_batches(spark, sf_dir), duck, I.IMAGE_SET_BATCHES_SQL)
+
+
+def test_confusion_matrix_totals(spark, sf_dir):
+    cm = I.digits_confusion_matrix(spark, sf_dir).collect()
+    acc = I.image_classifier_test(spark, sf_dir).first()
+    assert len(cm) == 100
+    assert sum(r["images"] for r in cm) == acc["rows"]
+    assert sum(r["images"] for r in cm if r["label"] == r["predicted"]) == acc["correct"]
