@@ -41,14 +41,15 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 
 def merge_latest(spark: SparkSession, path: str, new_rows: DataFrame, keys: Sequence[str],
-                 order: Sequence[str], partition_by: str, schema: str | None = None) -> None:
+                 order: Sequence[str], partition_by: str, schema: str | None = None) -> DataFrame:
     """Merge ``new_rows`` into the table at ``path`` keeping the latest row per key.
 
     ``partition_by`` must be one of ``keys`` (or derived from them, so a key
     never changes partition); each touched partition is rebuilt from its old
     rows and the new ones and written as one file.  The merged rows are checkpointed to
     the shared checkpoint folder before the overwrite, which cuts the lineage
-    to the files being replaced.
+    to the files being replaced.  Returns the merged rows of the touched
+    partitions, so a caller can derive from them without reading them back.
     """
     from tessera.session import shared_dir
     shared_dir(spark)
@@ -63,6 +64,7 @@ def merge_latest(spark: SparkSession, path: str, new_rows: DataFrame, keys: Sequ
         merged = fresh
     (merged.repartition(partition_by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(partition_by).parquet(path))
+    return merged
 
 
 def read_merged(spark: SparkSession, path: str, columns: Sequence[str], schema: str | None = None) -> DataFrame:

@@ -4,8 +4,9 @@ Every sink is restartable without losing or repeating work:
 
 * stateless scoring appends through the file sink, whose commit log gives
   exactly-once output per micro-batch;
-* stateful views are kept by ``foreachBatch`` merges whose rule ("keep the
-  latest per key") is idempotent, so a micro-batch replayed after a failure
+* stateful views are kept by ``foreachBatch`` merges (the micro-batch is
+  persisted while it is used several times) whose rule ("keep the latest
+  per key") is idempotent, so a micro-batch replayed after a failure
   leaves the tables unchanged.  Derived state (epoch metrics, early-stopping
   state) is recomputed for the keys a batch touched from the merged base
   table, so late and out-of-order rows are applied in epoch order.
@@ -84,7 +85,9 @@ def epoch_log_stream_monitor(spark: SparkSession, root: str, out_dir: str | None
     runs = read_table(spark, root, "training_runs")
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
         if batch.isEmpty():
+            batch.unpersist()
             return
         R.append_run_metrics(spark, batch, runs, metrics)
         touched = batch.select("run_id").distinct()
@@ -93,6 +96,7 @@ def epoch_log_stream_monitor(spark: SparkSession, root: str, out_dir: str | None
                  .withColumn("_version", F.lit(batch_id).cast("bigint"))
                  .withColumn("_bucket", _bucket(F.col("run_id"))))
         merge_latest(spark, state, fresh, ["run_id", "_bucket"], ["_version"], "_bucket", schema=STATE_SCHEMA)
+        batch.unpersist()
 
     stream = read_stream(spark, root, "epoch_log", max_files)
     _run(stream.writeStream.option("checkpointLocation", f"{out_dir}/checkpoint").foreachBatch(on_batch))
@@ -120,17 +124,19 @@ def batch_log_stream_epochs(spark: SparkSession, root: str, out_dir: str | None
     keys = ["run_id", "epoch", "phase"]
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
+        rows = batch.withColumn("_bucket", _bucket(F.col("run_id"), F.col("epoch"))).persist()
+        if rows.isEmpty():
+            rows.unpersist()
             return
-        rows = batch.withColumn("_bucket", _bucket(F.col("run_id"), F.col("epoch")))
-        merge_latest(spark, base, rows, ["run_id", "epoch", "phase", "batch_id", "_bucket"], ["logged_at"],
-                     "_bucket", schema=BATCH_SCHEMA)
+        merged = merge_latest(spark, base, rows, ["run_id", "epoch", "phase", "batch_id", "_bucket"],
+                              ["logged_at"], "_bucket", schema=BATCH_SCHEMA)
         touched = rows.select(*keys, "_bucket").distinct()
-        kept = spark.read.schema(BATCH_SCHEMA).parquet(base).join(touched, [*keys, "_bucket"], "left_semi")
+        kept = merged.join(touched, [*keys, "_bucket"], "left_semi")
         fresh = (R.epoch_metrics(kept.drop("_bucket"))
                  .withColumn("_version", F.lit(batch_id).cast("bigint"))
                  .withColumn("_bucket", _bucket(F.col("run_id"), F.col("epoch"))))
         merge_latest(spark, result, fresh, [*keys, "_bucket"], ["_version"], "_bucket", schema=EPOCH_SCHEMA)
+        rows.unpersist()
 
     stream = read_stream(spark, root, "batch_log", max_files)
     _run(stream.writeStream.option("checkpointLocation", f"{out_dir}/checkpoint").foreachBatch(on_batch))
