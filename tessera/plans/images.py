@@ -39,21 +39,21 @@ def images(spark: SparkSession, root: str) -> DataFrame:
 # ------------------------------------------------------------------ catalogue
 
 def image_ingest_validation(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
-    """Judge every image row, store good images partitioned by collection and
+    """Check every image row, store good images partitioned by collection and
     split under ``out_dir/good`` and bad rows with their reason under
     ``out_dir/quarantine`` (``out_dir`` is a fresh folder by default).  Each
     output is its own filtered scan of the catalogue: re-reading is cheaper
     than materialising every image once more."""
-    judged = image_status(images(spark, root))
+    checked = image_status(images(spark, root))
     if out_dir is None:
         from tessera.session import fresh_dir
         out_dir = fresh_dir(spark, "image-ingest")
     if out_dir:
-        (judged.where(F.col("status") == "good").drop("status", "reason")
+        (checked.where(F.col("status") == "good").drop("status", "reason")
          .write.mode("overwrite").partitionBy("collection", "split").parquet(f"{out_dir}/good"))
-        (judged.where(F.col("status") == "bad")
+        (checked.where(F.col("status") == "bad")
          .write.mode("overwrite").parquet(f"{out_dir}/quarantine"))
-    return judged.select("image_id", "collection", "split", "status", "reason")
+    return checked.select("image_id", "collection", "split", "status", "reason")
 
 
 def store_good_images(spark: SparkSession, root: str, path: str) -> None:

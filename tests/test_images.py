@@ -20,10 +20,10 @@ def test_tensors_and_stats_match_sql(spark, sf_dir, duck):
 
 def test_ingest_writes_good_and_quarantine(spark, sf_dir, tmp_path):
     out = str(tmp_path / "ingest")
-    judged = I.image_ingest_validation(spark, sf_dir, out_dir=out)
-    n_good = judged.where("status = 'good'").count()
+    checked = I.image_ingest_validation(spark, sf_dir, out_dir=out)
+    n_good = checked.where("status = 'good'").count()
     assert spark.read.parquet(f"{out}/good").count() == n_good
-    assert spark.read.parquet(f"{out}/quarantine").count() == judged.count() - n_good
+    assert spark.read.parquet(f"{out}/quarantine").count() == checked.count() - n_good
 
 
 def test_named_split_reads_one_partition(spark, sf_dir, tmp_path):
