@@ -8,6 +8,8 @@ station hour is the reading with the latest ``recorded_at`` (then the larger
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -113,29 +115,41 @@ RNN_INPUTS = [X_FIELDS.index("temp_z"), X_FIELDS.index("hum"), X_FIELDS.index("w
 
 def recurrent_scan(seq: DataFrame, wx, bx, wh, bh, inputs=RNN_INPUTS) -> DataFrame:
     """Hidden state after every step of ``h = tanh(Wx x + bx + Wh h + bh)``
-    from h = 0, as one JVM-side fold per sequence (weights are literals in the
-    plan).  A NULL input makes that and every later state NULL."""
-    n_h, n_x = len(bx), len(inputs)
-
-    def cell(h, x):
-        rows = []
-        for i in range(n_h):
-            acc = F.lit(float(bx[i]) + float(bh[i]))
-            for j in range(n_x):
-                acc = acc + F.lit(float(wx[i][j])) * x[j]
-            for k in range(n_h):
-                acc = acc + F.lit(float(wh[i][k])) * h[k]
-            rows.append(F.tanh(acc))
-        new = F.array(*rows)
-        return F.when(F.exists(new, lambda v: v.isNull()), F.lit(None).cast("array<double>")).otherwise(new)
-
-    xs = F.transform("x", lambda row: F.array(*[row[j] for j in inputs]))
-    init = F.struct(F.array(*[F.lit(0.0)] * n_h).alias("h"),
-                    F.array().cast("array<array<double>>").alias("hs"))
-    fold = F.aggregate(xs, init, lambda acc, x: F.struct(
-        cell(acc["h"], x).alias("h"), F.concat(acc["hs"], F.array(cell(acc["h"], x))).alias("hs")))
-    out = seq.select("station_id", "dteday", F.posexplode(fold["hs"]).alias("hr", "h"))
-    return out.select("station_id", "dteday", F.col("hr").cast("int"), "h")
+    from h = 0.  Each Arrow batch of day sequences is scanned at once in NumPy
+    (one matrix step per hour for all sequences of the batch); the weights
+    are a few dozen numbers captured in the task closure.  A NULL input makes
+    that and every later state of the sequence NULL."""
+    wx, bx, wh, bh = (np.asarray(a, dtype=np.float64) for a in (wx, bx, wh, bh))
+    cols = list(inputs)
+
+    def run(batches):
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            parts = []
+            lengths = pdf["x"].map(len).to_numpy()
+            for length in np.unique(lengths):
+                grp = pdf[lengths == length]
+                x = np.array([[[np.nan if row[j] is None else row[j] for j in cols] for row in seq_x]
+                              for seq_x in grp["x"]], dtype=np.float64).reshape(len(grp), length, len(cols))
+                h = np.zeros((len(grp), len(bx)))
+                dead = np.zeros(len(grp), dtype=bool)
+                states = []
+                for t in range(length):
+                    dead |= np.isnan(x[:, t]).any(axis=1)
+                    h = np.tanh(x[:, t] @ wx.T + bx + h @ wh.T + bh)
+                    h[dead] = 0.0
+                    states.append([None if d else list(v) for v, d in zip(h, dead)])
+                n = len(grp)
+                parts.append(pd.DataFrame({
+                    "station_id": np.repeat(grp["station_id"].to_numpy(), length),
+                    "dteday": np.repeat(grp["dteday"].to_numpy(), length),
+                    "hr": np.tile(np.arange(length, dtype=np.int32), n),
+                    "h": [states[t][i] for i in range(n) for t in range(length)]}))
+            yield pd.concat(parts, ignore_index=True)
+
+    return (seq.select("station_id", "dteday", "x")
+            .mapInPandas(run, "station_id bigint, dteday string, hr int, h array<double>"))
 
 
 def recurrent_state_scan(spark: SparkSession, root: str) -> DataFrame:

@@ -152,3 +152,14 @@ def test_confusion_matrix_totals(spark, sf_dir):
     assert len(cm) == 100
     assert sum(r["images"] for r in cm) == acc["rows"]
     assert sum(r["images"] for r in cm if r["label"] == r["predicted"]) == acc["correct"]
+
+
+def test_custom_sample_transform_matches_numpy(spark, sf_dir):
+    got = {r["image_id"]: r for r in I.custom_sample_transform(spark, sf_dir).collect()}
+    raw = I.good_images(spark.read.parquet(f"{sf_dir}/images.parquet")).collect()
+    assert set(got) == {r["image_id"] for r in raw}
+    for r in raw[:10]:
+        px = np.frombuffer(r["data"], np.uint8).reshape(r["height"], r["width"], r["n_channels"]).astype(float)
+        lum = px[:, :, 0] if r["n_channels"] == 1 else px[:, :, :3] @ np.array([0.299, 0.587, 0.114])
+        assert abs(got[r["image_id"]]["brightness"] - lum.mean() / 255) < 1e-12
+        assert sum(got[r["image_id"]]["histogram"]) == r["height"] * r["width"]
