@@ -55,18 +55,23 @@ def bike_reading_upsert(spark: SparkSession, root: str, path: str | None = None,
     return read_merged(spark, path, CURRENT_COLUMNS, CURRENT_SCHEMA)
 
 
-def hour_ts(dteday: Column, hr: Column) -> Column:
-    return F.to_timestamp(dteday) + F.make_interval(hours=hr)
+def hour_index(dteday: Column, hr: Column) -> Column:
+    """Hours since 1970-01-01 of a (date text, hour) pair: integer arithmetic,
+    independent of the session time zone and of daylight-saving changes."""
+    return F.datediff(F.to_date(dteday), F.lit("1970-01-01").cast("date")).cast("bigint") * 24 + hr
 
 
 def bike_hour_grid(spark: SparkSession, root: str) -> DataFrame:
     raw = read_table(spark, root, "bike_hours")
     kept = current_readings(raw, HOUR_KEY + ARRIVAL_ORDER + ["cnt", "weathersit"])
     copies = raw.groupBy(*HOUR_KEY).agg(F.count(F.lit(1)).alias("copies"))
-    ts = hour_ts(F.col("dteday"), F.col("hr"))
-    span = kept.groupBy("station_id").agg(F.min(ts).alias("lo"), F.max(ts).alias("hi"))
-    grid = span.select("station_id", F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 HOUR"))).alias("t"))
-    grid = grid.select("station_id", F.date_format("t", "yyyy-MM-dd").alias("dteday"), F.hour("t").alias("hr"))
+    idx = hour_index(F.col("dteday"), F.col("hr"))
+    span = kept.groupBy("station_id").agg(F.min(idx).alias("lo"), F.max(idx).alias("hi"))
+    grid = span.select("station_id", F.explode(F.sequence("lo", "hi")).alias("h"))
+    grid = grid.select("station_id",
+                       F.date_format(F.date_add(F.lit("1970-01-01").cast("date"),
+                                                F.floor(F.col("h") / 24).cast("int")), "yyyy-MM-dd").alias("dteday"),
+                       F.pmod(F.col("h"), F.lit(24)).cast("int").alias("hr"))
     out = grid.join(kept, HOUR_KEY, "left").join(copies, HOUR_KEY, "left")
     return out.select("station_id", "dteday", "hr", "cnt", "weathersit",
                       F.col("reading_id").isNull().alias("missing"),
