@@ -186,3 +186,20 @@ SELECT passenger_id, source,
 FROM (SELECT passenger_id, CASE WHEN survived IS NULL THEN 'test' ELSE 'train' END AS source,
              CASE WHEN survived IS NULL THEN 1 ELSE 0 END AS part FROM passengers)
 """
+
+
+def survival_rates(spark: SparkSession, root: str) -> DataFrame:
+    """Share of survivors per passenger class and sex among labelled passengers
+    (the first look at the label before any model)."""
+    p = read_table(spark, root, "passengers").where(F.col("survived").isNotNull())
+    return p.groupBy("pclass", "sex").agg(
+        F.count(F.lit(1)).alias("passengers"),
+        F.sum("survived").cast("bigint").alias("survivors"),
+        F.avg(F.col("survived").cast("double")).alias("survival_rate"))
+
+
+SURVIVAL_RATES_SQL = """
+SELECT pclass, sex, count(*) AS passengers, CAST(sum(survived) AS BIGINT) AS survivors,
+  avg(CAST(survived AS DOUBLE)) AS survival_rate
+FROM passengers WHERE survived IS NOT NULL GROUP BY pclass, sex
+"""

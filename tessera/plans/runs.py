@@ -9,7 +9,7 @@ validations (at most epochs / validation interval rows) into one row.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.operators.merge import latest_per_key, merge_latest, read_merged
@@ -216,3 +216,25 @@ s AS (
 SELECT run_id, validations, best AS best_loss, best_epoch, saves, stop_epoch, counter
 FROM (SELECT *, row_number() OVER (PARTITION BY run_id ORDER BY k DESC) AS _r FROM s) WHERE _r = 1
 """
+
+
+def epoch_speed_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Training speed between consecutive validations of every run: epochs and
+    seconds since the previous validation and their ratio (NULL for a run's
+    first validation or when no time passed).  The window is per run, whose
+    validations are bounded by its epochs / validation interval."""
+    m = run_metrics_table(spark, root).select("run_id", "epoch", "elapsed_seconds")
+    w = Window.partitionBy("run_id").orderBy("epoch")
+    d_epochs = F.col("epoch") - F.lag("epoch").over(w)
+    d_secs = F.col("elapsed_seconds") - F.lag("elapsed_seconds").over(w)
+    out = m.select("run_id", "epoch", d_epochs.alias("epochs"), d_secs.alias("seconds"))
+    return out.withColumn("epochs_per_second",
+                          F.when(F.col("seconds") > 0, F.col("epochs") / F.col("seconds")))
+
+
+EPOCH_SPEED_PROFILE_SQL = f"""
+SELECT run_id, epoch, epochs, seconds, CASE WHEN seconds > 0 THEN epochs / seconds END AS epochs_per_second
+FROM (SELECT run_id, epoch, epoch - lag(epoch) OVER (PARTITION BY run_id ORDER BY epoch) AS epochs,
+             elapsed_seconds - lag(elapsed_seconds) OVER (PARTITION BY run_id ORDER BY epoch) AS seconds
+      FROM {_CLEAN_LOG})
+"""

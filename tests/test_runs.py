@@ -41,3 +41,9 @@ def test_metrics_append_is_idempotent(spark, sf_dir, tmp_path):
     n1 = once.count()
     twice = R.run_metrics_log(spark, sf_dir, path=path)
     assert twice.count() == n1 == R.run_metrics_table(spark, sf_dir).count()
+
+
+def test_speed_profile_and_survival_rates_match_sql(spark, sf_dir, duck):
+    from tessera.plans import passengers as P
+    assert_same(R.epoch_speed_profile(spark, sf_dir), duck, R.EPOCH_SPEED_PROFILE_SQL)
+    assert_same(P.survival_rates(spark, sf_dir), duck, P.SURVIVAL_RATES_SQL)
