@@ -198,3 +198,24 @@ FROM (SELECT block_id AS id,
   ('0x' || substr(md5('42:e:' || CAST(block_id AS VARCHAR)), 1, 8))::BIGINT / 4294967296.0 * 0.2 AS e
   FROM housing_blocks)
 """
+
+
+def _h(key: str) -> str:
+    return f"('0x' || substr(md5({key}), 1, 8))::BIGINT"
+
+
+_K = "'42:{kind}:' || CAST(block_id AS VARCHAR) || ':' || CAST(k AS VARCHAR)"
+
+RANDOM_TENSOR_TABLE_SQL = f"""
+SELECT 'uniform' AS kind, block_id AS id,
+  list_transform(range(8), lambda k: {_h(_K.format(kind='uniform'))} / 4294967296.0) AS values FROM housing_blocks
+UNION ALL
+SELECT 'normal', block_id,
+  list_transform(range(8), lambda k:
+    sqrt(-2.0 * ln(({_h(_K.format(kind='normal') + " || ':u1'")} + 0.5) / 4294967296.0))
+    * cos(2.0 * pi() * ({_h(_K.format(kind='normal') + " || ':u2'")} + 0.5) / 4294967296.0)) FROM housing_blocks
+UNION ALL
+SELECT 'integers', block_id,
+  list_transform(range(8), lambda k: CAST(floor({_h(_K.format(kind='integers'))} / 4294967296.0 * 10) AS DOUBLE))
+FROM housing_blocks
+"""

@@ -113,3 +113,7 @@ def test_sine_cubic_fit(spark, sf_dir):
         g = 2 * (p - y) / n
         c -= 0.002 * np.array([g.sum(), (g * x).sum(), (g * x ** 2).sum(), (g * x ** 3).sum()])
     assert np.allclose([rows[-1][k] for k in "abcd"], c, atol=1e-9)
+
+
+def test_random_tensor_table_matches_sql(spark, sf_dir, duck):
+    assert_same(H.random_tensor_table(spark, sf_dir), duck, H.RANDOM_TENSOR_TABLE_SQL, digits=9)
