@@ -219,3 +219,35 @@ SELECT 'integers', block_id,
   list_transform(range(8), lambda k: CAST(floor({_h(_K.format(kind='integers'))} / 4294967296.0 * 10) AS DOUBLE))
 FROM housing_blocks
 """
+
+
+SINE_CUBIC_FIT_SQL = """
+WITH RECURSIVE r AS (SELECT row_number() OVER (ORDER BY block_id) - 1 AS r, count(*) OVER () AS n FROM housing_blocks),
+d AS (SELECT -pi() + 2 * pi() * r / (n - 1) AS x, sin(-pi() + 2 * pi() * r / (n - 1)) AS y FROM r),
+s(step, a, b, c, dd, loss) AS (
+  SELECT 0, 0.0::DOUBLE, 0.0::DOUBLE, 0.0::DOUBLE, 0.0::DOUBLE, NULL::DOUBLE
+  UNION ALL
+  SELECT s.step + 1,
+    s.a - 0.002 * avg(2 * (p - d.y)), s.b - 0.002 * avg(2 * (p - d.y) * d.x),
+    s.c - 0.002 * avg(2 * (p - d.y) * d.x * d.x), s.dd - 0.002 * avg(2 * (p - d.y) * d.x * d.x * d.x),
+    avg((p - d.y) * (p - d.y))
+  FROM s, d, LATERAL (SELECT s.a + s.b * d.x + s.c * d.x * d.x + s.dd * d.x * d.x * d.x AS p)
+  WHERE s.step < 2000 GROUP BY s.step, s.a, s.b, s.c, s.dd)
+SELECT CAST(step AS INTEGER) AS step, loss, a, b, c, dd AS d FROM s WHERE step > 0
+"""
+
+_W = [f"w{i}" for i in range(8)]
+
+HOUSING_LINEAR_DESCENT_SQL = f"""
+WITH RECURSIVE f AS (SELECT * FROM ({HOUSING_FEATURES_SQL}) WHERE split = 'train'
+                     AND list_count(features) = 8 AND NOT list_contains(list_transform(features, lambda v: v IS NULL), true)),
+d AS (SELECT {", ".join(f"features[{i + 1}] AS x{i}" for i in range(8))}, target AS y FROM f),
+s(step, {", ".join(_W)}, b, loss) AS (
+  SELECT 0, {", ".join("0.0::DOUBLE" for _ in _W)}, 0.0::DOUBLE, NULL::DOUBLE
+  UNION ALL
+  SELECT s.step + 1, {", ".join(f"s.w{i} - 0.05 * avg(2 * (p - d.y) * d.x{i})" for i in range(8))},
+    s.b - 0.05 * avg(2 * (p - d.y)), avg((p - d.y) * (p - d.y))
+  FROM s, d, LATERAL (SELECT {" + ".join(f"s.w{i} * d.x{i}" for i in range(8))} + s.b AS p)
+  WHERE s.step < 100 GROUP BY s.step, {", ".join(f"s.w{i}" for i in range(8))}, s.b)
+SELECT CAST(step AS INTEGER) AS step, loss, [{", ".join(_W)}] AS w, b FROM s WHERE step > 0
+"""

@@ -117,3 +117,10 @@ def test_sine_cubic_fit(spark, sf_dir):
 
 def test_random_tensor_table_matches_sql(spark, sf_dir, duck):
     assert_same(H.random_tensor_table(spark, sf_dir), duck, H.RANDOM_TENSOR_TABLE_SQL, digits=9)
+
+
+def test_descents_match_recursive_sql(spark, sf_dir, duck):
+    from tessera.plans import training as T
+    assert_same(H.housing_linear_descent(spark, sf_dir), duck, H.HOUSING_LINEAR_DESCENT_SQL, digits=8)
+    assert_same(H.sine_cubic_fit(spark, sf_dir), duck, H.SINE_CUBIC_FIT_SQL, digits=8)
+    assert_same(T.single_neuron_fit(spark, sf_dir), duck, T.SINGLE_NEURON_FIT_SQL, digits=9)
