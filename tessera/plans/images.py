@@ -519,3 +519,35 @@ def digits_confusion_matrix(spark: SparkSession, root: str) -> DataFrame:
         spark.range(10).select(F.col("id").alias("predicted")))
     return (cells.join(counts, ["label", "predicted"], "left")
             .select("label", "predicted", F.coalesce("images", F.lit(0)).cast("bigint").alias("images")))
+
+
+def _digit_inputs_sql(labelled: bool) -> str:
+    cond = " AND label IS NOT NULL" if labelled else ""
+    return (f"SELECT image_id AS id, i, ({_BYTE.format(k='i')} / 255.0 - 0.1307) / 0.3081 AS v "
+            f"FROM (SELECT *, unnest(range(784)) AS i FROM images WHERE collection = 'digits' AND split = 'test' "
+            f"AND {_GOOD}{cond})")
+
+
+def _fcn_scores(labelled: bool) -> str:
+    from tessera.plans.dense_sql import dense_scores_sql
+    return dense_scores_sql("digits_fcn", 3, _digit_inputs_sql(labelled))
+
+
+def _sql_builders():
+    from tessera.plans.dense_sql import argmax_sql
+    scores_l = _fcn_scores(True)
+    test = (f"SELECT count(*) AS rows, coalesce(sum(CASE WHEN p.predicted = i.label THEN 1 ELSE 0 END), 0) AS correct,"
+            f" CASE WHEN count(*) > 0 THEN 100.0 * sum(CASE WHEN p.predicted = i.label THEN 1 ELSE 0 END) / count(*) END"
+            f" AS accuracy FROM ({argmax_sql(scores_l)}) p JOIN images i ON i.image_id = p.id")
+    scores_all = _fcn_scores(False)
+    probs = (f"SELECT id AS image_id, list(e / t ORDER BY o) AS probs FROM (SELECT id, o, e, "
+             f"sum(e) OVER (PARTITION BY id) AS t FROM (SELECT id, o, exp(z - max(z) OVER (PARTITION BY id)) AS e "
+             f"FROM ({scores_all}))) GROUP BY id")
+    loss = (f"SELECT count(*) AS rows, avg(lse - zl) AS loss FROM (SELECT id, max(m) + ln(sum(exp(z - m))) AS lse, "
+            f"max(CASE WHEN o = label THEN z END) AS zl FROM (SELECT s.id, s.o, s.z, i.label, "
+            f"max(s.z) OVER (PARTITION BY s.id) AS m FROM ({scores_l}) s JOIN images i ON i.image_id = s.id) "
+            f"GROUP BY id)")
+    return test, probs, loss
+
+
+IMAGE_CLASSIFIER_TEST_SQL, CLASS_PROBABILITIES_SQL, CLASSIFICATION_LOSS_SQL = _sql_builders()

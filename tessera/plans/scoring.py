@@ -64,3 +64,25 @@ def wine_quality_scoring(spark: SparkSession, root: str) -> DataFrame:
     predicted = F.when(F.col("scores").isNotNull(), argmax(F.col("scores")))
     return scored.select("sample_id", predicted.alias("predicted"), "quality").withColumn(
         "correct", F.when(F.col("predicted").isNotNull(), F.col("predicted") == F.col("quality")))
+
+
+def _scoring_sql():
+    from tessera.plans import housing, passengers, wine
+    from tessera.plans.dense_sql import argmax_sql, dense_scores_sql, features_long_sql
+    order = ", ".join(f"CAST({c} AS DOUBLE)" for c in FEATURE_ORDER)
+    pfeat = f"SELECT passenger_id, [{order}] AS x FROM ({passengers.PASSENGER_FEATURES_SQL}) WHERE survived IS NULL"
+    pscores = dense_scores_sql("passenger_mlp", 3, features_long_sql(pfeat, "passenger_id", "x"))
+    pred = (f"SELECT p.passenger_id, s.predicted AS survived FROM passengers p LEFT JOIN ({argmax_sql(pscores)}) s "
+            f"ON s.id = p.passenger_id WHERE p.survived IS NULL")
+    hfeat = housing.HOUSING_FEATURES_SQL
+    hscores = dense_scores_sql("housing_mlp", 3, features_long_sql(hfeat, "block_id", "features"))
+    hv = (f"SELECT b.block_id, s.z AS prediction, (s.z - b.med_house_value) * (s.z - b.med_house_value) AS squared_error "
+          f"FROM housing_blocks b LEFT JOIN ({hscores}) s ON s.id = b.block_id")
+    wfeat = wine.WINE_FEATURES_SQL
+    wscores = dense_scores_sql("wine_mlp", 2, features_long_sql(wfeat, "sample_id", "features"))
+    wq = (f"SELECT w.sample_id, s.predicted, w.quality, CASE WHEN s.predicted IS NOT NULL THEN s.predicted = w.quality END "
+          f"AS correct FROM wine_samples w LEFT JOIN ({argmax_sql(wscores)}) s ON s.id = w.sample_id")
+    return pred, hv, wq
+
+
+PASSENGER_SURVIVAL_PREDICTIONS_SQL, HOUSING_VALUE_SCORING_SQL, WINE_QUALITY_SCORING_SQL = _scoring_sql()

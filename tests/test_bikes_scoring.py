@@ -93,3 +93,13 @@ def test_tabular_scoring(spark, sf_dir, tmp_path):
 
 def test_sequence_batches_match_sql(spark, sf_dir, duck):
     assert_same(B.bike_sequence_batches(spark, sf_dir), duck, B.BIKE_SEQUENCE_BATCHES_SQL)
+
+
+def test_scoring_matches_sql(spark, sf_dir, duck):
+    from tessera.plans import images as I
+    assert_same(S.passenger_survival_predictions(spark, sf_dir), duck, S.PASSENGER_SURVIVAL_PREDICTIONS_SQL)
+    assert_same(S.housing_value_scoring(spark, sf_dir), duck, S.HOUSING_VALUE_SCORING_SQL)
+    assert_same(S.wine_quality_scoring(spark, sf_dir), duck, S.WINE_QUALITY_SCORING_SQL)
+    assert_same(I.image_classifier_test(spark, sf_dir), duck, I.IMAGE_CLASSIFIER_TEST_SQL)
+    assert_same(I.class_probabilities(spark, sf_dir), duck, I.CLASS_PROBABILITIES_SQL)
+    assert_same(I.classification_loss(spark, sf_dir), duck, I.CLASSIFICATION_LOSS_SQL)
