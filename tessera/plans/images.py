@@ -551,3 +551,64 @@ def _sql_builders():
 
 
 IMAGE_CLASSIFIER_TEST_SQL, CLASS_PROBABILITIES_SQL, CLASSIFICATION_LOSS_SQL = _sql_builders()
+
+
+_CNN_CUR = ("(SELECT w.* FROM model_weights w JOIN (SELECT model_key, max({'s': saved_at, 'r': run_id}) AS v "
+            "FROM model_weights GROUP BY model_key) c ON w.model_key = c.model_key AND w.saved_at = c.v.s "
+            "AND w.run_id = c.v.r WHERE w.model_key = 'digits_cnn' AND w.layer = 0)")
+
+_CONV_CTES = f"""
+px AS (SELECT image_id AS id, k // 28 AS y, k % 28 AS x, ({_BYTE.format(k='k')} / 255.0 - 0.1307) / 0.3081 AS v
+       FROM (SELECT *, unnest(range(784)) AS k FROM images WHERE collection = 'digits' AND {_GOOD})),
+w AS (SELECT pos // 25 AS o, (pos % 25) // 5 AS u, pos % 5 AS q, v AS w
+      FROM (SELECT unnest(data) AS v, unnest(range(len(data))) AS pos FROM {_CNN_CUR} WHERE param = 'weight')),
+b AS (SELECT o, v AS b FROM (SELECT unnest(data) AS v, unnest(range(len(data))) AS o FROM {_CNN_CUR}
+      WHERE param = 'bias')),
+conv AS (SELECT px.id, w.o, px.y - w.u AS i, px.x - w.q AS j, sum(px.v * w.w) + any_value(b.b) AS z
+         FROM px JOIN w ON px.y - w.u BETWEEN 0 AND 23 AND px.x - w.q BETWEEN 0 AND 23 JOIN b ON b.o = w.o
+         GROUP BY px.id, w.o, px.y - w.u, px.x - w.q),
+act AS (SELECT id, o, i, j, z, greatest(z, 0) AS a FROM conv)"""
+
+CONV_FEATURE_MAPS_SQL = f"""
+WITH {_CONV_CTES}
+SELECT id AS image_id, [6, 24, 24] AS shape, list(z ORDER BY o, i, j) AS values FROM conv GROUP BY id
+"""
+
+POOLED_FEATURE_MAPS_SQL = f"""
+WITH {_CONV_CTES},
+p AS (SELECT id, o, i // 2 AS pi, j // 2 AS pj, max(a) AS m FROM act GROUP BY id, o, i // 2, j // 2),
+pl AS (SELECT id, list(m ORDER BY o, pi, pj) AS pooled FROM p GROUP BY id),
+cm AS (SELECT id, list(m ORDER BY o) AS channel_means FROM (SELECT id, o, avg(a) AS m FROM act GROUP BY id, o)
+       GROUP BY id)
+SELECT pl.id AS image_id, pooled, channel_means FROM pl JOIN cm USING (id)
+"""
+
+LAYER_NORM_FEATURES_SQL = f"""
+WITH {_CONV_CTES},
+s AS (SELECT id, avg(z) AS m, var_pop(z) AS vv FROM conv GROUP BY id)
+SELECT conv.id AS image_id, list((z - m) / sqrt(vv + 1e-5) ORDER BY o, i, j) AS values
+FROM conv JOIN s USING (id) GROUP BY conv.id
+"""
+
+BATCH_NORM_FEATURES_SQL = f"""
+WITH {_CONV_CTES},
+s AS (SELECT o, avg(z) AS m, var_pop(z) AS vv FROM conv GROUP BY o)
+SELECT conv.id AS image_id, list((z - m) / sqrt(vv + 1e-5) ORDER BY conv.o, i, j) AS values
+FROM conv JOIN s ON s.o = conv.o GROUP BY conv.id
+"""
+
+LOCAL_RESPONSE_NORM_SQL = f"""
+WITH {_CONV_CTES},
+n AS (SELECT x.id, x.o, x.i, x.j, any_value(x.a) AS a, sum(y.a * y.a) AS s
+      FROM act x JOIN act y ON y.id = x.id AND y.i = x.i AND y.j = x.j AND y.o BETWEEN x.o - 1 AND x.o + 1
+      GROUP BY x.id, x.o, x.i, x.j)
+SELECT id AS image_id, list(a / pow(2.0 + 1e-4 / 3 * s, 0.75) ORDER BY o, i, j) AS values FROM n GROUP BY id
+"""
+
+ROW_MATMUL_SQL = f"""
+WITH m AS (SELECT image_id AS id, k // 28 AS r, k % 28 AS c, {_BYTE.format(k='k')} / 255.0 AS v
+           FROM (SELECT *, unnest(range(784)) AS k FROM images WHERE collection = 'digits' AND {_GOOD})),
+g AS (SELECT a.id, a.r AS i, b.r AS j, sum(a.v * b.v) AS v FROM m a JOIN m b ON a.id = b.id AND a.c = b.c
+      GROUP BY a.id, a.r, b.r)
+SELECT id AS image_id, list(v ORDER BY i, j) AS values FROM g GROUP BY id
+"""

@@ -163,3 +163,12 @@ def test_custom_sample_transform_matches_numpy(spark, sf_dir):
         lum = px[:, :, 0] if r["n_channels"] == 1 else px[:, :, :3] @ np.array([0.299, 0.587, 0.114])
         assert abs(got[r["image_id"]]["brightness"] - lum.mean() / 255) < 1e-12
         assert sum(got[r["image_id"]]["histogram"]) == r["height"] * r["width"]
+
+
+def test_feature_maps_match_sql(spark, sf_dir, duck):
+    assert_same(I.conv_feature_maps(spark, sf_dir), duck, I.CONV_FEATURE_MAPS_SQL)
+    assert_same(I.pooled_feature_maps(spark, sf_dir), duck, I.POOLED_FEATURE_MAPS_SQL)
+    assert_same(I.layer_norm_features(spark, sf_dir), duck, I.LAYER_NORM_FEATURES_SQL)
+    assert_same(I.batch_norm_features(spark, sf_dir), duck, I.BATCH_NORM_FEATURES_SQL)
+    assert_same(I.local_response_norm(spark, sf_dir), duck, I.LOCAL_RESPONSE_NORM_SQL)
+    assert_same(I.row_matmul(spark, sf_dir), duck, I.ROW_MATMUL_SQL)
