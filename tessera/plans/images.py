@@ -612,3 +612,37 @@ g AS (SELECT a.id, a.r AS i, b.r AS j, sum(a.v * b.v) AS v FROM m a JOIN m b ON
       GROUP BY a.id, a.r, b.r)
 SELECT id AS image_id, list(v ORDER BY i, j) AS values FROM g GROUP BY id
 """
+
+
+def _cnn_layer(layer: int) -> str:
+    return _CNN_CUR.replace("w.layer = 0", f"w.layer = {layer}")
+
+
+def _digits_cnn_sql() -> str:
+    from tessera.plans.dense_sql import argmax_sql
+    ctes = f"""{_CONV_CTES},
+p1 AS (SELECT id, o AS c, i // 2 AS y, j // 2 AS x, max(a) AS v FROM act GROUP BY id, o, i // 2, j // 2),
+w2 AS (SELECT pos // 150 AS o, (pos % 150) // 25 AS c, (pos % 25) // 5 AS u, pos % 5 AS q, v AS w
+       FROM (SELECT unnest(data) AS v, unnest(range(len(data))) AS pos FROM {_cnn_layer(2)} WHERE param = 'weight')),
+b2 AS (SELECT o, v AS b FROM (SELECT unnest(data) AS v, unnest(range(len(data))) AS o FROM {_cnn_layer(2)}
+       WHERE param = 'bias')),
+c2 AS (SELECT p1.id, w2.o, p1.y - w2.u AS i, p1.x - w2.q AS j,
+              greatest(sum(p1.v * w2.w) + any_value(b2.b), 0) AS a
+       FROM p1 JOIN w2 ON w2.c = p1.c AND p1.y - w2.u BETWEEN 0 AND 7 AND p1.x - w2.q BETWEEN 0 AND 7
+       JOIN b2 ON b2.o = w2.o GROUP BY p1.id, w2.o, p1.y - w2.u, p1.x - w2.q),
+h0 AS (SELECT id, o * 16 + (i // 2) * 4 + (j // 2) AS i, max(a) AS v FROM c2 GROUP BY id, o, i // 2, j // 2),
+dl AS (SELECT layer, activation, pos // shape[2] AS o, pos % shape[2] AS i, v FROM
+       (SELECT w.layer, w.activation, w.shape, unnest(w.data) AS v, unnest(range(len(w.data))) AS pos
+        FROM {_CNN_CUR.replace("AND w.layer = 0", "AND w.kind = 'dense'")} w WHERE w.param = 'weight')),
+db AS (SELECT layer, o, v FROM (SELECT w.layer, unnest(w.data) AS v, unnest(range(len(w.data))) AS o
+        FROM {_CNN_CUR.replace("AND w.layer = 0", "AND w.kind = 'dense'")} w WHERE w.param = 'bias')),
+h1 AS (SELECT x.id, dl.o AS i, greatest(sum(x.v * dl.v) + any_value(db.v), 0) AS v FROM h0 x
+       JOIN dl ON dl.layer = 5 AND dl.i = x.i JOIN db ON db.layer = 5 AND db.o = dl.o GROUP BY x.id, dl.o),
+h2 AS (SELECT x.id, dl.o AS o, sum(x.v * dl.v) + any_value(db.v) AS z FROM h1 x
+       JOIN dl ON dl.layer = 6 AND dl.i = x.i JOIN db ON db.layer = 6 AND db.o = dl.o GROUP BY x.id, dl.o)"""
+    return (f"WITH {ctes}\nSELECT s.image_id, s.scores, p.predicted FROM "
+            f"(SELECT id AS image_id, list(z ORDER BY o) AS scores FROM h2 GROUP BY id) s "
+            f"JOIN ({argmax_sql('SELECT id, o, z FROM h2')}) p ON p.id = s.image_id")
+
+
+DIGITS_CNN_SCORING_SQL = _digits_cnn_sql()

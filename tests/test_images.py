@@ -172,3 +172,7 @@ def test_feature_maps_match_sql(spark, sf_dir, duck):
     assert_same(I.batch_norm_features(spark, sf_dir), duck, I.BATCH_NORM_FEATURES_SQL)
     assert_same(I.local_response_norm(spark, sf_dir), duck, I.LOCAL_RESPONSE_NORM_SQL)
     assert_same(I.row_matmul(spark, sf_dir), duck, I.ROW_MATMUL_SQL)
+
+
+def test_digits_cnn_scoring_matches_sql(spark, sf_dir, duck):
+    assert_same(I.digits_cnn_scoring(spark, sf_dir), duck, I.DIGITS_CNN_SCORING_SQL)
