@@ -157,3 +157,16 @@ def image_stream_scoring(spark: SparkSession, root: str, out_dir: str | None = N
     _run(preds.writeStream.format("parquet").option("path", f"{out_dir}/predictions")
          .option("checkpointLocation", f"{out_dir}/checkpoint").outputMode("append"))
     return spark.read.schema("image_id bigint, label bigint, predicted int").parquet(f"{out_dir}/predictions")
+
+
+def _image_stream_sql() -> str:
+    from tessera.plans.dense_sql import argmax_sql, dense_scores_sql
+    from tessera.plans.images import _BYTE, _GOOD
+    inputs = (f"SELECT image_id AS id, i, ({_BYTE.format(k='i')} / 255.0 - 0.1307) / 0.3081 AS v "
+              f"FROM (SELECT *, unnest(range(784)) AS i FROM images WHERE collection = 'digits' AND {_GOOD})")
+    scores = dense_scores_sql("digits_fcn", 3, inputs)
+    return (f"SELECT i.image_id, i.label, p.predicted FROM ({argmax_sql(scores)}) p "
+            f"JOIN images i ON i.image_id = p.id")
+
+
+IMAGE_STREAM_SCORING_SQL = _image_stream_sql()
