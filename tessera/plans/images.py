@@ -646,3 +646,30 @@ h2 AS (SELECT x.id, dl.o AS o, sum(x.v * dl.v) + any_value(db.v) AS z FROM h1 x
 
 
 DIGITS_CNN_SCORING_SQL = _digits_cnn_sql()
+
+
+def _resize_sql(size: int = 256) -> str:
+    n = size * size
+
+    def px(a, b):
+        return f"('0x' || substr(hx, 2 * ((({a}) * w + ({b})) * nc + c) + 1, 2))::INTEGER / 255.0"
+
+    return f"""
+WITH p AS (SELECT image_id, height AS h, width AS w, n_channels AS nc, hex(data) AS hx FROM images
+           WHERE collection = 'photos' AND {_GOOD}),
+o AS (SELECT image_id, h, w, nc, hx, k // {n} AS c, (k % {n}) // {size} AS y, k % {size} AS x
+      FROM p, range(3 * {n}) t(k)),
+g AS (SELECT *, least(greatest((y + 0.5) * h / {size}.0 - 0.5, 0), h - 1) AS u,
+             least(greatest((x + 0.5) * w / {size}.0 - 0.5, 0), w - 1) AS vv FROM o),
+q AS (SELECT *, CAST(floor(u) AS INTEGER) AS u0, least(CAST(floor(u) AS INTEGER) + 1, h - 1) AS u1, u - floor(u) AS fu,
+             CAST(floor(vv) AS INTEGER) AS v0, least(CAST(floor(vv) AS INTEGER) + 1, w - 1) AS v1, vv - floor(vv) AS fv
+      FROM g)
+SELECT image_id, [3, {size}, {size}] AS shape, list(CAST(val AS FLOAT) ORDER BY c, y, x) AS values FROM (
+  SELECT image_id, c, y, x,
+    (1 - fu) * (1 - fv) * {px('u0', 'v0')} + (1 - fu) * fv * {px('u0', 'v1')}
+    + fu * (1 - fv) * {px('u1', 'v0')} + fu * fv * {px('u1', 'v1')} AS val FROM q)
+GROUP BY image_id
+"""
+
+
+IMAGE_RESIZE_SQL = _resize_sql()

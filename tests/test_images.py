@@ -176,3 +176,7 @@ def test_feature_maps_match_sql(spark, sf_dir, duck):
 
 def test_digits_cnn_scoring_matches_sql(spark, sf_dir, duck):
     assert_same(I.digits_cnn_scoring(spark, sf_dir), duck, I.DIGITS_CNN_SCORING_SQL)
+
+
+def test_image_resize_matches_sql(spark, sf_dir, duck):
+    assert_same(I.image_resize(spark, sf_dir), duck, I.IMAGE_RESIZE_SQL, digits=5)
