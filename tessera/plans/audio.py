@@ -37,3 +37,23 @@ def spectrogram_rows(clips: DataFrame, frame: int = FRAME, hop: int = HOP) -> Da
 def audio_spectrograms(spark: SparkSession, root: str) -> DataFrame:
     clips = read_table(spark, root, "audio_clips").dropDuplicates(["clip_id", "channel"])
     return spectrogram_rows(clips)
+
+
+AUDIO_SPECTROGRAMS_SQL = """
+WITH a AS (SELECT DISTINCT ON (clip_id, channel) * FROM audio_clips WHERE len(samples) >= 256),
+p AS (SELECT clip_id, channel, rate, (len(samples) - 256) // 224 AS fmax, unnest(samples) AS x,
+             unnest(range(len(samples))) AS pos FROM a),
+s AS (SELECT clip_id, channel, rate, f, pos - f * 224 AS n, CAST(x AS DOUBLE) AS x
+      FROM p, (SELECT unnest([0, 1]) AS back) t, LATERAL (SELECT pos // 224 - back AS f)
+      WHERE f >= 0 AND f <= fmax AND pos - f * 224 < 256),
+m AS (SELECT *, x - avg(x) OVER (PARTITION BY clip_id, channel, f) AS xc,
+             CASE WHEN n < 32 THEN 0.5 * (1 - cos(pi() * n / 32)) WHEN n > 224 THEN 0.5 * (1 - cos(pi() * (256 - n) / 32))
+                  ELSE 1.0 END AS wn FROM s),
+w2 AS (SELECT sum(wn * wn) AS w2 FROM (SELECT DISTINCT n, wn FROM m)),
+d AS (SELECT clip_id, channel, any_value(rate) AS rate, f, k,
+             sum(xc * wn * cos(2 * pi() * k * n / 256)) AS re, sum(xc * wn * sin(2 * pi() * k * n / 256)) AS im
+      FROM m, (SELECT unnest(range(129)) AS k) kk GROUP BY clip_id, channel, f, k)
+SELECT clip_id, channel, CAST(f AS INTEGER) AS frame,
+  list((re * re + im * im) / (rate * w2) * CASE WHEN k BETWEEN 1 AND 127 THEN 2 ELSE 1 END ORDER BY k) AS psd
+FROM d, w2 GROUP BY clip_id, channel, f
+"""

@@ -89,3 +89,7 @@ def test_matrix_product_matches_numpy(spark):
     wide = spark.createDataFrame([(i, *map(float, a[i])) for i in range(4)], "id int, x0 double, x1 double, x2 double")
     longf = {(r["i"], r["k"]): r["value"] for r in to_long(wide, "id", ["x0", "x1", "x2"]).collect()}
     assert all(abs(longf[(i, k)] - a[i, k]) < 1e-12 for i in range(4) for k in range(3))
+
+
+def test_spectrogram_matches_sql(spark, sf_dir, duck):
+    assert_same(A.audio_spectrograms(spark, sf_dir), duck, A.AUDIO_SPECTROGRAMS_SQL, digits=9)
