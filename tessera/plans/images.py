@@ -673,3 +673,16 @@ GROUP BY image_id
 
 
 IMAGE_RESIZE_SQL = _resize_sql()
+
+
+def _confusion_sql() -> str:
+    from tessera.plans.dense_sql import argmax_sql
+    return (f"WITH p AS (SELECT i.label, CAST(a.predicted AS BIGINT) AS predicted FROM ({argmax_sql(_fcn_scores(True))}) a "
+            f"JOIN images i ON i.image_id = a.id), "
+            f"c AS (SELECT l.label, q.predicted FROM (SELECT unnest(range(10)) AS label) l, "
+            f"(SELECT unnest(range(10)) AS predicted) q) "
+            f"SELECT c.label, c.predicted, count(p.label) AS images FROM c LEFT JOIN p "
+            f"ON p.label = c.label AND p.predicted = c.predicted GROUP BY c.label, c.predicted")
+
+
+DIGITS_CONFUSION_MATRIX_SQL = _confusion_sql()

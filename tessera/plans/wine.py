@@ -157,3 +157,11 @@ SELECT sample_id, split, [{_ZT}] AS features
 FROM (SELECT *, {_SPLIT_CASE} AS split
       FROM (SELECT *, {_SPLIT_RANK} AS r, count(*) OVER () AS n FROM wine_samples))
 """
+
+TABLE_TRANSPOSE_SQL = (
+    "SELECT measurement, block, min(pos) AS first_position, list(value ORDER BY pos) AS values FROM ("
+    + " UNION ALL ".join(
+        f"SELECT '{c}' AS measurement, CAST((row_number() OVER (ORDER BY sample_id) - 1) // 4096 AS BIGINT) AS block, "
+        f"row_number() OVER (ORDER BY sample_id) - 1 AS pos, CAST({c} AS DOUBLE) AS value FROM wine_samples"
+        for c in WINE_MEASUREMENTS)
+    + ") GROUP BY measurement, block")

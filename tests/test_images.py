@@ -180,3 +180,7 @@ def test_digits_cnn_scoring_matches_sql(spark, sf_dir, duck):
 
 def test_image_resize_matches_sql(spark, sf_dir, duck):
     assert_same(I.image_resize(spark, sf_dir), duck, I.IMAGE_RESIZE_SQL, digits=5)
+
+
+def test_confusion_matrix_matches_sql(spark, sf_dir, duck):
+    assert_same(I.digits_confusion_matrix(spark, sf_dir), duck, I.DIGITS_CONFUSION_MATRIX_SQL)

@@ -93,3 +93,9 @@ def test_matrix_product_matches_numpy(spark):
 
 def test_spectrogram_matches_sql(spark, sf_dir, duck):
     assert_same(A.audio_spectrograms(spark, sf_dir), duck, A.AUDIO_SPECTROGRAMS_SQL, digits=9)
+
+
+def test_broadcast_and_transpose_match_sql(spark, sf_dir, duck):
+    from tessera.plans import wine as W
+    assert_same(P.broadcast_elementwise(spark, sf_dir), duck, P.BROADCAST_ELEMENTWISE_SQL)
+    assert_same(W.table_transpose(spark, sf_dir), duck, W.TABLE_TRANSPOSE_SQL)
