@@ -219,3 +219,38 @@ SELECT s.station_id, s.dteday, s.split,
   CASE WHEN b.q < (b.m // 32) * 32 THEN CAST(b.q // 32 AS INTEGER) END AS batch_id, s.x, s.y
 FROM s LEFT JOIN b USING (station_id, dteday)
 """
+
+
+def _rnn_sql() -> str:
+    cur = ("(SELECT w.* FROM model_weights w JOIN (SELECT model_key, max({'s': saved_at, 'r': run_id}) AS v "
+           "FROM model_weights GROUP BY model_key) c ON w.model_key = c.model_key AND w.saved_at = c.v.s "
+           "AND w.run_id = c.v.r WHERE w.model_key = 'sequence_rnn')")
+    wts = (f"wt AS (SELECT max(CASE WHEN kind = 'rnn_cell_input' AND param = 'weight' THEN data END) AS wx, "
+           f"max(CASE WHEN kind = 'rnn_cell_input' AND param = 'bias' THEN data END) AS bx, "
+           f"max(CASE WHEN kind = 'rnn_cell_hidden' AND param = 'weight' THEN data END) AS wh, "
+           f"max(CASE WHEN kind = 'rnn_cell_hidden' AND param = 'bias' THEN data END) AS bh FROM {cur})")
+    xs = [f"d.x[s.t + 2][{j + 1}]" for j in (RNN_INPUTS[0], RNN_INPUTS[1], RNN_INPUTS[2])]
+    x0 = [f"d.x[1][{j + 1}]" for j in RNN_INPUTS]
+
+    def cell(i, x, h):
+        terms = [f"wt.wx[{i * 3 + j + 1}] * {x[j]}" for j in range(3)]
+        terms += [f"wt.wh[{i * 4 + k + 1}] * {h[k]}" for k in range(4)] if h else []
+        return f"tanh({' + '.join(terms)} + wt.bx[{i + 1}] + wt.bh[{i + 1}])"
+
+    prev = [f"s.h{k}" for k in range(4)]
+    init = ", ".join(f"{cell(i, x0, None)} AS h{i}" for i in range(4))
+    step = ", ".join(f"{cell(i, xs, prev)}" for i in range(4))
+    return f"""
+WITH RECURSIVE d AS ({BIKE_DAY_SEQUENCES_SQL}), {wts},
+s(station_id, dteday, t, h0, h1, h2, h3) AS (
+  SELECT d.station_id, d.dteday, 0, {init} FROM d, wt
+  UNION ALL
+  SELECT s.station_id, s.dteday, s.t + 1, {step}
+  FROM s JOIN d ON d.station_id = s.station_id AND d.dteday = s.dteday, wt
+  WHERE s.t + 1 < len(d.x))
+SELECT station_id, dteday, CAST(t AS INTEGER) AS hr,
+  CASE WHEN h0 IS NULL OR h1 IS NULL OR h2 IS NULL OR h3 IS NULL THEN NULL ELSE [h0, h1, h2, h3] END AS h FROM s
+"""
+
+
+RECURRENT_STATE_SCAN_SQL = _rnn_sql()

@@ -103,3 +103,7 @@ def test_scoring_matches_sql(spark, sf_dir, duck):
     assert_same(I.image_classifier_test(spark, sf_dir), duck, I.IMAGE_CLASSIFIER_TEST_SQL)
     assert_same(I.class_probabilities(spark, sf_dir), duck, I.CLASS_PROBABILITIES_SQL)
     assert_same(I.classification_loss(spark, sf_dir), duck, I.CLASSIFICATION_LOSS_SQL)
+
+
+def test_recurrent_scan_matches_recursive_sql(spark, sf_dir, duck):
+    assert_same(B.recurrent_state_scan(spark, sf_dir), duck, B.RECURRENT_STATE_SCAN_SQL, digits=9)
