@@ -23,6 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tessera.llm.joins import sent, with_ids
 from tessera.llm.words import blocks, find_words, hash_spans, mix
 from tessera.session import shared_dir
 
@@ -104,9 +105,10 @@ def remove_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     firsts = (chunks.groupBy("hash").agg(F.min(F.struct("id", "at", "size")).alias("first"), F.max(F.struct("id", "at", "size")).alias("last"))
               .where("first != last").select("hash", "first"))
     wanted = firsts.groupBy(F.col("first.id").alias("id")).agg(F.collect_list(F.struct("first.at", "first.size", "hash")).cast(f"array<{_CHUNK}>").alias("wanted"))
-    context = texts.join(wanted, "id").select("text", "wanted").mapInArrow(_context, "hash long, skip int, around array<string>")
+    wanted = wanted.checkpoint()
+    context = with_ids(texts, "id", wanted.select("id")).join(wanted, "id").select("text", "wanted").mapInArrow(_context, "hash long, skip int, around array<string>")
     later = chunks.join(firsts, "hash").where(F.struct("id", "at", "size") != F.col("first")).select("hash", "id", "at", "size")
-    repeats = later.join(context, "hash").groupBy("id").agg(F.collect_list(F.struct("at", "size", "skip", "around")).alias("repeats"))
+    repeats = later.join(context, "hash").groupBy("id").agg(F.collect_list(F.struct("at", "size", "skip", "around")).alias("repeats")).checkpoint()
 
     plain = docs.toDF(*(f"c{i}" for i in range(len(docs.columns))))
     key, body = (f"c{docs.columns.index(c)}" for c in (doc_id, text))
@@ -124,8 +126,12 @@ def remove_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "
                 columns[body] = pa.array(new, columns[body].type)
             yield pa.RecordBatch.from_pydict(columns)
 
-    matched = plain.join(repeats, plain[key].cast("long") == repeats["id"], "left").drop("id")
-    return matched.mapInArrow(clean, plain.schema).toDF(*docs.columns)
+    same = plain[key].cast("long") == repeats["id"]
+    few = sent(repeats.select("id"))
+    if few is None:
+        return plain.join(repeats, same, "left").drop("id").mapInArrow(clean, plain.schema).toDF(*docs.columns)
+    changed = plain.join(few, same, "left_semi").join(repeats, same).drop("id").mapInArrow(clean, plain.schema)
+    return plain.join(few, same, "left_anti").union(changed).toDF(*docs.columns)
 
 
 def document_lines_removed(spark, sf_dir: str) -> DataFrame:
