@@ -92,7 +92,10 @@ def revealing_terms(found: DataFrame) -> DataFrame:
     entities = named.select("line", F.explode(F.array_distinct(F.transform("entities", lambda e: e["value"]))).alias("entity"))
     often = entities.groupBy("entity").agg(F.count(F.lit(1)).alias("entity_lines")).where(F.col("entity_lines") >= MIN_LINES)
     both = entities.join(often, "entity").select("entity", "entity_lines", F.explode(_terms(F.col("line"))).alias("term"))
-    both = both.groupBy("entity", "entity_lines", "term").count().where(F.col("count") >= MIN_LINES).checkpoint()
+    both = both.groupBy("entity", "entity_lines", "term").count().where(F.col("count") >= MIN_LINES)
+    # A term's lines that name any entity are among its lines, so most terms fail by them alone.
+    by_any = named.select(F.explode(_terms(F.col("line"))).alias("term")).groupBy("term").agg(F.count(F.lit(1)).alias("named_lines"))
+    both = both.join(by_any, "term").where(F.col("count") >= MIN_SHARE * F.col("named_lines")).drop("named_lines").checkpoint()
     if both.isEmpty():
         return both.select("term")
     everywhere = found.select(F.explode(F.split("text", "\n")).alias("line")).select(F.xxhash64("line").alias("key"), F.explode(_terms(F.col("line"))).alias("term"))
