@@ -48,28 +48,29 @@ def tensor_channels(n_channels: Column) -> Column:
     return F.when(n_channels == 4, 3).otherwise(n_channels)
 
 
+#: Images that are decoded and worked on at a time, which bounds a task's memory.
+IMAGE_BLOCK = 64
+
+
 def map_image_groups(df: DataFrame, keep: Sequence[str], schema: str,
                      fn: Callable[[np.ndarray, pd.DataFrame], dict], dtype=np.float64) -> DataFrame:
-    """Decode images and call ``fn(x, rows)`` once per same-shaped stack
-    ``x [N, C, H, W]`` inside each Arrow batch; ``fn`` returns the output
+    """Decode images and call ``fn(x, rows)`` on same-shaped stacks ``x [N, C, H, W]``
+    of at most ``IMAGE_BLOCK`` images; ``fn`` returns the output
     columns (lists of length N) besides the kept ones."""
     needed = list(dict.fromkeys([*keep, "height", "width", "n_channels", "data"]))
     keep = list(keep)
 
     def run(batches):
         for pdf in batches:
-            if pdf.empty:
-                continue
-            parts = []
             for _, grp in pdf.groupby(["height", "width", "n_channels"], sort=False):
-                x = np.stack([decode_pixels(d, h, w, c, dtype) for d, h, w, c in
-                              zip(grp["data"], grp["height"], grp["width"], grp["n_channels"])])
-                cols = fn(x, grp)
-                out = grp[keep].reset_index(drop=True).copy()
-                for k, v in cols.items():
-                    out[k] = list(v) if not isinstance(v, pd.Series) else v.reset_index(drop=True)
-                parts.append(out)
-            yield pd.concat(parts, ignore_index=True)
+                for at in range(0, len(grp), IMAGE_BLOCK):
+                    rows = grp.iloc[at:at + IMAGE_BLOCK]
+                    x = np.stack([decode_pixels(d, h, w, c, dtype) for d, h, w, c in
+                                  zip(rows["data"], rows["height"], rows["width"], rows["n_channels"])])
+                    out = rows[keep].reset_index(drop=True)
+                    for k, v in fn(x, rows).items():
+                        out[k] = list(v) if not isinstance(v, pd.Series) else v.reset_index(drop=True)
+                    yield out
 
     return df.select(*needed).mapInPandas(run, schema)
 

@@ -2,8 +2,8 @@
 
 On a cluster the shared folder comes from ``spark.checkpoint.dir``; every
 checkpoint, stream checkpoint and job output made by this library lives under
-it.  Only when the setting is absent (a local test session) is a fresh local
-folder created and registered.
+it.  Only when the setting is absent in a local session is a fresh local folder
+created and registered; on a cluster that is an error, as executors don't share it.
 """
 
 from __future__ import annotations
@@ -22,6 +22,8 @@ def shared_dir(spark: SparkSession) -> str:
     sc = spark.sparkContext
     path = spark.conf.get(_CONF_KEY, None) or sc.getCheckpointDir()
     if not path:
+        if not sc.master.split("[")[0] == "local":
+            raise ValueError(f"set {_CONF_KEY} to a folder that the driver and all executors share")
         path = tempfile.mkdtemp(prefix="tessera-")
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(path)
