@@ -57,16 +57,3 @@ ACTIVATIONS = {
 def argmax(scores: Column) -> Column:
     """0-based index of the largest element; the lowest index wins a tie."""
     return (F.array_position(scores, F.array_max(scores)) - 1).cast("int")
-
-
-def softmax(scores: Column) -> Column:
-    """Class probabilities, shifted by the maximum so ``exp`` cannot overflow."""
-    m = F.array_max(scores)
-    e = F.transform(scores, lambda z: F.exp(z - m))
-    total = F.aggregate(e, F.lit(0.0), lambda acc, v: acc + v)
-    return F.transform(e, lambda v: v / total)
-
-
-def log_sum_exp(scores: Column) -> Column:
-    m = F.array_max(scores)
-    return m + F.log(F.aggregate(scores, F.lit(0.0), lambda acc, z: acc + F.exp(z - m)))

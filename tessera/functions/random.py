@@ -49,9 +49,3 @@ def normal(seed, *parts) -> Column:
 def integers(seed, low: int, high: int, *parts) -> Column:
     """Whole number in [low, high)."""
     return (F.lit(low) + F.floor(uniform(seed, *parts) * F.lit(high - low))).cast("bigint")
-
-
-def sql_hash_u32(seed, *parts: str) -> str:
-    """DuckDB text of :func:`hash_u32`; ``parts`` are SQL expressions."""
-    key = " || ':' || ".join([f"'{seed}'"] + [f"CAST({p} AS VARCHAR)" for p in parts])
-    return f"('0x' || substr(md5({key}), 1, 8))::BIGINT"

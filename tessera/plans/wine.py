@@ -69,7 +69,8 @@ def wine_epoch_batches(spark: SparkSession, root: str, epochs=(1, 2, 3), batch_s
     """Shuffled fixed-size batches of the training rows for several epochs, a
     fresh order per epoch, short tail dropped.  All epochs are ranked in one
     job: rows are replicated per epoch and ranked within each epoch."""
-    train = wine_features(spark, root, seed).where(F.col("split") == "train").select("sample_id")
+    ids = read_table(spark, root, "wine_samples").select("sample_id")
+    train = with_splits(ids, seed).where(F.col("split") == "train").select("sample_id")
     ep = spark.createDataFrame([(int(e),) for e in epochs], "epoch int")
     rows = train.crossJoin(F.broadcast(ep))
     ranked = hash_rank(rows, "sample_id", seed, "batch", F.col("epoch"), by=["epoch"], out="_r",

@@ -28,3 +28,9 @@ def test_scans_are_pruned(spark, small_dir):
     assert "PartitionFilters: [isnotnull(collection" in _plan(df)
     scan = _plan(wine.table_matmul(spark, small_dir))
     assert "sample_id" not in scan.split("ReadSchema:")[1].split("\n")[0]
+
+
+def test_broadcast_means_are_computed_outside_the_element_loop(spark, small_dir):
+    plan = tensors.broadcast_elementwise(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
+    loop = plan[plan.index("lambdafunction(transform("):]
+    assert "aggregate(" in plan and "aggregate(" not in loop
