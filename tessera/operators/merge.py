@@ -16,7 +16,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -33,11 +32,11 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).limit(0).collect()
-        return True
-    except AnalysisException:
-        return False
+    """Whether anything has been written to ``path``; other failures to read it are errors."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = place.getFileSystem(spark._jsc.hadoopConfiguration())
+    names = [f.getPath().getName() for f in files.listStatus(place)] if files.exists(place) else []
+    return any(name[:1] not in "._" or "=" in name for name in names)
 
 
 def merge_latest(spark: SparkSession, path: str, new_rows: DataFrame, keys: Sequence[str],
@@ -45,8 +44,9 @@ def merge_latest(spark: SparkSession, path: str, new_rows: DataFrame, keys: Sequ
     """Merge ``new_rows`` into the table at ``path`` keeping the latest row per key.
 
     ``partition_by`` must be one of ``keys`` (or derived from them, so a key
-    never changes partition); each touched partition is rebuilt from its old
-    rows and the new ones and written as one file.  The merged rows are checkpointed to
+    never changes partition); the touched partitions' values are collected, so that
+    only they are read, and each is rebuilt from its old rows and the new ones and
+    written as one file.  The merged rows are checkpointed to
     the shared checkpoint folder before the overwrite, which cuts the lineage
     to the files being replaced.  Returns the merged rows of the touched
     partitions, so a caller can derive from them without reading them back.
@@ -57,8 +57,9 @@ def merge_latest(spark: SparkSession, path: str, new_rows: DataFrame, keys: Sequ
     if _exists(spark, path):
         reader = spark.read.schema(schema) if schema else spark.read
         old = reader.parquet(path).select(*new_rows.columns)
-        touched = fresh.select(partition_by).distinct()
-        old = old.join(touched, partition_by, "left_semi")
+        touched = [r[0] for r in new_rows.select(partition_by).distinct().collect()]
+        known = F.col(partition_by).isin([v for v in touched if v is not None])
+        old = old.where(known | F.col(partition_by).isNull() if None in touched else known)
         merged = latest_per_key(old.unionByName(fresh), keys, order).checkpoint()
     else:
         merged = fresh

@@ -98,3 +98,14 @@ def test_short_audio_gives_no_frames(spark):
                                "clip_id long, channel int, rate int, samples array<float>")
     frames = spectrogram_rows(df).collect()
     assert {r["clip_id"] for r in frames} == {2} and len(frames) == 2
+
+
+def test_approximate_medians_stay_near_the_middle_rank(spark):
+    from tessera.operators.tabular import approx_group_median
+    rows = [("a", float(k * k % 9973)) for k in range(9001)] + [("b", float(k)) for k in range(11)] + [("b", None)]
+    found = approx_group_median(spark.createDataFrame(rows, "g string, v double"), ["g"], "v", "m").collect()
+    for r in found:
+        values = sorted(v for g, v in rows if g == r["g"] and v is not None)
+        below, up_to = sum(v < r["m"] for v in values), sum(v <= r["m"] for v in values)
+        middle = len(values) / 2
+        assert below - 0.01 * len(values) - 1 <= middle <= up_to + 0.01 * len(values) + 1
