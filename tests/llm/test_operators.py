@@ -54,6 +54,17 @@ def test_rules_keep_prose_and_reject_junk(spark, sf_dir):
     assert judged[judged.quality == 0].kept.mean() < 0.2
 
 
+def test_near_duplicates_are_complete_where_the_forest_links_nothing(spark, monkeypatch):
+    monkeypatch.setattr(neardup, "_neighbours", lambda reach, percent: lambda batches: (b.select([2, 2]).rename_columns(["a", "b"]).slice(0, 0) for b in batches))
+    monkeypatch.setattr(neardup, "BLOCK", 7, raising=False)
+    base = [f"w{k}" for k in range(61)]
+    # Made up: each text differs from the next in one more word, so only close ones are linked; the last 20 stand alone.
+    texts = [" ".join([f"x{j}" if j < k else w for j, w in enumerate(base)]) for k in range(0, 60, 4)]
+    texts += [" ".join([f"y{k}.{j}" if j % 4 == 1 else w for j, w in enumerate(base)]) for k in range(20)]
+    found = by_id(neardup.near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), size=2))
+    assert [found[k]["component_id"] for k in range(len(texts))] == [0] * 15 + list(range(15, 35))
+
+
 def test_near_duplicates_match_all_pairs(spark, odd, empty):
     draw = np.random.default_rng(5)
     texts = []
