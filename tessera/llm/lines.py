@@ -3,8 +3,9 @@
 A rolling hash over every two neighbouring lines chooses where chunks begin: where it
 is smaller than that of a neighbour.  These places depend on the lines around them
 only, so a passage has the same chunks wherever it stands, and any repeated run of
-three lines or more has one.  A line of 50 words or more is a chunk of its own.  For
-chunks whose hashes repeat anywhere in the corpus, the bytes of the later one are
+three lines or more has one.  Where passages of 50 words could be shorter than that,
+nothing depends on the lines around: a line of 50 words or more is a chunk of its own,
+and so are any two neighbouring lines that hold as many together.  For chunks whose hashes repeat anywhere in the corpus, the bytes of the later one are
 compared with the first one's, and on from there to both sides, so that the whole
 passage goes, edges included.
 
@@ -27,7 +28,7 @@ from tessera.llm.joins import sent, with_ids
 from tessera.llm.words import blocks, find_words, hash_spans, mix
 from tessera.session import shared_dir
 
-LONG_LINE_WORDS = 50
+LONG_PASSAGE_WORDS = 50
 #: Lines around a chunk that are compared too. The next chunk begins at most two lines on.
 AROUND = 2
 
@@ -51,8 +52,9 @@ def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             pair = np.flatnonzero(text[1:] == text[:-1])
             rolled = np.full(len(begin) + 1, np.uint64(2**64 - 1))
             rolled[pair] = mix(hashed[pair] * np.uint64(3) + hashed[pair + 1])
-            begins = pair[(rolled[pair] <= rolled[pair + 1]) | (rolled[pair] < rolled[pair - 1])]
-            alone = np.flatnonzero(n_words >= LONG_LINE_WORDS)
+            long = n_words[pair] + n_words[pair + 1] >= LONG_PASSAGE_WORDS
+            begins = pair[long | (rolled[pair] <= rolled[pair + 1]) | (rolled[pair] < rolled[pair - 1])]
+            alone = np.flatnonzero(n_words >= LONG_PASSAGE_WORDS)
             line = np.concatenate([begins, alone])
             yield pa.RecordBatch.from_arrays(
                 [batch.column("id").take(pa.array(text[line])), pa.array(at[line].astype(np.int32)),

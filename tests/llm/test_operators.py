@@ -111,6 +111,13 @@ def test_repeated_passages_go_and_first_ones_stay(spark, odd, empty):
     assert lines.remove_repeated_lines(empty).count() == 0
 
 
+def test_two_repeated_lines_of_fifty_words_go_whatever_stands_around_them(spark):
+    passage = lambda k: "\n".join(" ".join(f"p{k}.{line}.{j}" for j in range(26)) for line in range(2))
+    texts = [(100 * copy + k, f"a{copy}.{k}\nb{copy}.{k}\n{passage(k)}\nc{copy}.{k}\nd{copy}.{k}") for copy in range(2) for k in range(40)]
+    rows = dict(lines.remove_repeated_lines(spark.createDataFrame(texts, "doc_id long, text string")).collect())
+    assert rows == {i: text if i < 100 else text.replace(passage(i - 100) + "\n", "") for i, text in texts}
+
+
 def test_leaks_survive_replaced_words(spark, odd, empty):
     item = "alpha beta gamma delta epsilon zeta eta theta iota kappa lambda mu nu xi omicron pi rho sigma tau upsilon".split()
     replaced = ["zz" if k % 5 == 4 else w for k, w in enumerate(item)]
