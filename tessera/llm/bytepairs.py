@@ -17,7 +17,7 @@ import base64
 import hashlib
 import os
 from collections import defaultdict
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from heapq import heappop, heappush
 from typing import NamedTuple
 
@@ -161,17 +161,21 @@ def decoder(spark, ranks: str):
     @F.arrow_udf(BinaryType())
     def decode(ids: pa.Array) -> pa.Array:
         piece = tokens.value.__getitem__
-        return pa.array([None if row is None else b"".join(map(piece, row)) for row in ids.to_pylist()], pa.binary())
+        return pa.array([None if row is None else b"".join(map(piece, row.tolist())) for row in _rows(ids)], pa.binary())
 
     return decode
 
 
+def _rows(ids: pa.Array) -> Iterator[np.ndarray | None]:
+    values, ends = ids.values.to_numpy(zero_copy_only=False), ids.offsets.to_numpy().tolist()
+    for a, b, valid in zip(ends, ends[1:], ids.is_valid().to_pylist()):
+        yield values[a:b] if valid else None
+
+
 @F.arrow_udf(StringType())
 def ids_sha256(ids: pa.Array) -> pa.Array:
     """The hex digest of ids as little-endian unsigned 32-bit integers; null ids give null."""
-    values, ends = ids.values.to_numpy(zero_copy_only=False).astype("<u4").tobytes(), ids.offsets.to_numpy()
-    found = [hashlib.sha256(values[4 * a:4 * b]).hexdigest() for a, b in zip(ends.tolist(), ends[1:].tolist())]
-    return pa.array(found, pa.string(), mask=ids.is_null().to_numpy(zero_copy_only=False))
+    return pa.array([None if row is None else hashlib.sha256(row.astype("<u4").tobytes()).hexdigest() for row in _rows(ids)], pa.string())
 
 
 def document_tokens(spark, sf_dir: str) -> DataFrame:

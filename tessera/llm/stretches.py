@@ -16,7 +16,7 @@ from tessera.llm.pieces import ragged
 from tessera.llm.words import hash_spans, text_bytes
 
 #: Beyond so many stretches, a task forgets all that it knows; they are encoded again when they return.
-KNOWN = 1_000_000
+KNOWN = 300_000
 
 
 class StretchEncoder:
@@ -31,7 +31,7 @@ class StretchEncoder:
         self._forget()
 
     def _forget(self) -> None:
-        self.known: dict[int, int] = {}
+        self.known, self.slot = np.zeros(0, np.uint64), np.zeros(0, np.int64)  # hashes, ascending, and where their ids are
         self.ids: list[np.ndarray] = []
         self.first: list[np.ndarray] = []
 
@@ -47,18 +47,19 @@ class StretchEncoder:
         hashes, example, back = np.unique(hash_spans(padded, start, end), return_index=True, return_inverse=True)
         if len(self.known) > KNOWN:
             self._forget()
-        hashes = hashes.tolist()
-        new = [k for k, h in enumerate(hashes) if h not in self.known]
-        if new or not self.ids:
+        new = np.flatnonzero(~np.isin(hashes, self.known, assume_unique=True))
+        if len(new) or not self.ids:
             raw = data.tobytes()
             found = self.encode([raw[a:b].decode() for a, b in zip(start[example[new]].tolist(), end[example[new]].tolist())])
-            self.known.update(zip([hashes[k] for k in new], range(len(self.known), len(self.known) + len(new))))
+            known = np.concatenate([self.known, hashes[new]])
+            order = np.argsort(known)
+            self.known, self.slot = known[order], np.concatenate([self.slot, np.arange(len(self.known), len(known))])[order]
             if not self.ids:
                 self.ids, self.first = [np.zeros(0, np.int32) for _ in found], [np.zeros(1, np.int64) for _ in found]
             for k, ids in enumerate(found):
                 self.ids[k] = np.concatenate([self.ids[k], np.frombuffer(b"".join(ids), "<i4")])
                 self.first[k] = np.concatenate([self.first[k], self.first[k][-1] + np.cumsum([len(x) // 4 for x in ids], dtype=np.int64)])
-        slot = np.array(list(map(self.known.__getitem__, hashes)), np.int64)[back]
+        slot = self.slot[np.searchsorted(self.known, hashes)][back]
         at = np.searchsorted(start, offsets)
         result = []
         for ids, first in zip(self.ids, self.first):

@@ -8,16 +8,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from tessera.llm.words import blocks
+from tessera.llm.words import BLOCK_BYTES, blocks
 
-BLOCK_BYTES = 4_000_000
 
-
-def with_text_columns(docs: DataFrame, text: str, added: str, start: Callable[[], Callable[[pa.Array], list[pa.Array]]]) -> DataFrame:
+def with_text_columns(docs: DataFrame, text: str, added: str, start: Callable[[], Callable[[pa.Array], list[pa.Array]]],
+                      block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """``docs`` with the columns of the schema ``added``; columns that it has under these names are replaced.
 
     Every task calls ``start`` once.  The function that it returns gets the texts in
-    blocks of about ``BLOCK_BYTES``, null texts as empty ones, and gives one array per
+    blocks of about ``block_bytes``, null texts as empty ones, and gives one array per
     added column.
     """
     new = StructType.fromDDL(added)
@@ -31,7 +30,7 @@ def with_text_columns(docs: DataFrame, text: str, added: str, start: Callable[[]
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         columns = start()
         for whole in batches:
-            for batch in blocks(whole, body, BLOCK_BYTES):
+            for batch in blocks(whole, body, block_bytes):
                 yield pa.RecordBatch.from_arrays([*batch.columns, *columns(batch.column(body).fill_null(""))], [*names, *new.names])
 
     return sent.mapInArrow(run, schema).toDF(*(docs.columns[i] for i in kept), *new.names)

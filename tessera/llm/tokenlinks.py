@@ -38,9 +38,9 @@ from tessera.llm.words import hash_spans
 from tessera.session import fresh_dir
 
 #: So many blocks of texts share their links' counts.
-TEXT_BLOCKS = 8
+TEXT_BLOCKS = 32
 #: A task forgets the windows that it knows beyond so many.
-KNOWN = 1_000_000
+KNOWN = 100_000
 #: A link is the number ``first token * LINK + second token``.
 LINK = 1 << 24
 
@@ -231,7 +231,8 @@ def align_texts(docs: DataFrame, byte_model: str, piece_model: str, text: str =
 
         return columns
 
-    return with_text_columns(docs, text, "n_a long, n_b long, n_groups long, n_links long, groups string, links array<long>, times array<long>, block long", start)
+    added = "n_a long, n_b long, n_groups long, n_links long, groups string, links array<long>, times array<long>, block long"
+    return with_text_columns(docs, text, added, start, block_bytes=1_000_000)
 
 
 def link_documents(aligned: DataFrame) -> DataFrame:
