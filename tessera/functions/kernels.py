@@ -19,17 +19,29 @@ def decode_pixels(data: bytes, height: int, width: int, n_channels: int,
     return arr[:, :, :c].transpose(2, 0, 1).astype(dtype) / dtype(255.0)
 
 
-def conv2d(x: np.ndarray, w: np.ndarray, b: np.ndarray | None) -> np.ndarray:
-    """Cross-correlation, stride 1, no padding: x [N, C, H, W], w [O, C, kh, kw]
-    gives [N, O, H - kh + 1, W - kw + 1]."""
-    kh, kw = w.shape[2], w.shape[3]
-    win = sliding_window_view(x, (kh, kw), axis=(2, 3))  # N, C, H', W', kh, kw
-    out = np.einsum("nchwuv,ocuv->nohw", win, w, optimize=True)
+def conv2d(x: np.ndarray, w: np.ndarray, b: np.ndarray | None, stride: int = 1, padding: int = 0) -> np.ndarray:
+    """Cross-correlation with zero padding: x [N, C, H, W], w [O, C, kh, kw] gives
+    [N, O, (H + 2 padding - kh) // stride + 1, ...].
+
+    Samples are multiplied one by one, so none changes another's rounding."""
+    o, c, kh, kw = w.shape
+    if padding:
+        x = np.pad(x, ((0, 0), (0, 0), (padding, padding), (padding, padding)))
+    win = sliding_window_view(x, (kh, kw), axis=(2, 3))[:, :, ::stride, ::stride]
+    n, _, ho, wo = win.shape[:4]
+    patches = win.transpose(0, 1, 4, 5, 2, 3).reshape(n, c * kh * kw, ho * wo)
+    out = np.matmul(w.reshape(o, -1), patches).reshape(n, o, ho, wo)
     if b is not None:
         out = out + b[None, :, None, None]
     return out
 
 
+def pool_max(x: np.ndarray, size: int, stride: int, padding: int = 0) -> np.ndarray:
+    """Max pooling of [N, C, H, W] by overlapping windows; padding never wins."""
+    x = np.pad(x, ((0, 0), (0, 0), (padding, padding), (padding, padding)), constant_values=-np.inf)
+    return sliding_window_view(x, (size, size), axis=(2, 3))[:, :, ::stride, ::stride].max(axis=(4, 5))
+
+
 def maxpool2d(x: np.ndarray, kh: int, kw: int) -> np.ndarray:
     """Non-overlapping max pooling; partial windows at the edges are dropped."""
     n, c, h, w = x.shape

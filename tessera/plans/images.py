@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions import kernels as K
 from tessera.functions.activations import argmax
+from tessera.operators.convnets import score_network
 from tessera.operators.media import (channel_moments, decode_tensors, good_condition,
                                      good_images, image_status, map_image_groups,
                                      normalized_features, tensor_channels)
@@ -341,6 +342,12 @@ def score_images(spark: SparkSession, df: DataFrame, layers: list[dict], keep: l
     return map_image_groups(df, keep, schema, fn)
 
 
+def colour_network_scoring(df: DataFrame, layers: list[dict], params: dict) -> DataFrame:
+    """Scores of every good 3 x 32 x 32 colour image by a deep network, such as ``sources.networks`` loads."""
+    whole = (F.col("collection") == "colour") & (tensor_channels(F.col("n_channels")) == 3) & (F.col("height") == 32) & (F.col("width") == 32)
+    return score_network(good_images(df).where(whole), layers, params, "colour")
+
+
 def _test_digits(spark, root, labelled=True):
     df = digit_images(images(spark, root)).where(F.col("split") == "test")
     return df.where(F.col("label").isNotNull()) if labelled else df

@@ -32,6 +32,7 @@ SCHEMAS = {
         "height int, width int, n_channels int, data binary"),
     "audio_clips": "clip_id bigint, path string, channel int, rate int, samples array<float>",
     "scan_slices": "volume_id bigint, z int, n_rows int, n_cols int, hu array<smallint>",
+    "video_frames": "clip_id bigint, t int, height int, width int, data binary",
     "training_runs": (
         "run_id string, project string, model string, optimizer string, learning_rate double, "
         "batch_size int, weight_decay double, dropout double, norm string, epochs int, "

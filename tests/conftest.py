@@ -11,7 +11,7 @@ import pytest
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
 TABLES = ["passengers", "wine_samples", "housing_blocks", "bike_hours", "images", "audio_clips",
-          "scan_slices", "training_runs", "epoch_log", "batch_log", "model_weights"]
+          "scan_slices", "video_frames", "training_runs", "epoch_log", "batch_log", "model_weights"]
 
 
 def data_root() -> str:
