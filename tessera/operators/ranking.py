@@ -122,20 +122,47 @@ def holdout_counts(test_fraction: float) -> Callable[[Column], list[Column]]:
     return counts
 
 
+def split_cutoffs(keys: DataFrame, id_col: str, counts: Callable[[Column], list[Column]], seed, by: Sequence[str] = (),
+                  n_buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+    """One row per ``by`` group with ``_cutoffs``: hash and id of the first row of each split after the first.
+
+    Rows are counted per hash bucket, which tells the buckets that splits end in; only
+    their rows are put in order.  Splits that begin behind the last row have no cut-off.
+    """
+    hashed = keys.select(*by, F.col(id_col).alias("_id"), hash_u32(seed, "split", F.col(id_col)).alias("_h"))
+    hashed = hashed.withColumn("_b", F.shiftright(F.col("_h") * F.lit(n_buckets), 32))
+    group = Window.partitionBy(*by)
+    sizes = hashed.groupBy(*by, "_b").agg(F.count(F.lit(1)).alias("_n")).withColumns({
+        "_total": F.sum("_n").over(group), "_before": F.sum("_n").over(group.orderBy("_b")) - F.col("_n")})
+    ends, end = [], F.lit(0).cast("long")
+    for size in counts(F.col("_total"))[:-1]:
+        end = end + size
+        ends.append(end)
+    borders = sizes.select(*by, "_b", "_n", "_before", F.explode(F.array(*ends)).alias("_end"))
+    borders = borders.where((F.col("_end") >= F.col("_before")) & (F.col("_end") < F.col("_before") + F.col("_n")))
+    borders = borders.groupBy(*by, "_b").agg(F.collect_list(F.col("_end") - F.col("_before") + 1).alias("_places"))
+    inside = hashed.join(F.broadcast(borders), [*by, "_b"])
+    place = F.row_number().over(Window.partitionBy(*by, "_b").orderBy("_h", "_id")).cast("long")
+    first = inside.withColumn("_place", place).select(*by, "_h", "_id", F.explode("_places").alias("_wanted"), "_place").where("_place = _wanted")
+    return first.groupBy(*by).agg(F.collect_list(F.struct("_h", "_id")).alias("_cutoffs"))
+
+
 def assign_split(df: DataFrame, id_col: str, names: Sequence[str],
                  counts: Callable[[Column], list[Column]], seed, by: Sequence[str] = (),
-                 out: str = "split", n_buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+                 out: str = "split", n_buckets: int = DEFAULT_BUCKETS, keys: DataFrame | None = None) -> DataFrame:
     """Disjoint random split of exact sizes: ``counts(n)`` gives each split's size
-    from the group's row count n; rows take splits in their hashed order."""
-    ranked = hash_rank(df, id_col, seed, "split", by=by, out="_r", total="_t", n_buckets=n_buckets)
-    sizes = counts(F.col("_t"))
-    expr = None
-    cum = F.lit(0).cast("long")
-    for name, size in zip(names, sizes):
-        cum = cum + size
-        expr = (F.when(F.col("_r") < cum, F.lit(name)) if expr is None
-                else expr.when(F.col("_r") < cum, F.lit(name)))
-    return ranked.withColumn(out, expr).drop("_r", "_t")
+    from the group's row count n; rows take splits in their hashed order.
+
+    Rows stay where they are: each is compared with the cut-offs of its group, which are
+    sent to every task, so ``by`` must name columns of few values.  ``keys`` may be a
+    cheaper table with the same ids and ``by`` columns to find the cut-offs in.  Rows of
+    one id get the same split.
+    """
+    cutoffs = split_cutoffs(df if keys is None else keys, id_col, counts, seed, by, n_buckets)
+    joined = df.join(F.broadcast(cutoffs), list(by), "left") if by else df.crossJoin(F.broadcast(cutoffs))
+    here = F.struct(hash_u32(seed, "split", F.col(id_col)).alias("_h"), F.col(id_col).alias("_id"))
+    passed = F.when(F.col("_cutoffs").isNull(), 0).otherwise(F.size(F.filter("_cutoffs", lambda first: first <= here)))
+    return joined.withColumn(out, F.array(*(F.lit(name) for name in names))[passed]).drop("_cutoffs")
 
 
 def assign_batches(df: DataFrame, id_col: str, batch_size: int, seed, epoch: int = 1,

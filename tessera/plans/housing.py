@@ -25,7 +25,7 @@ def housing_feature_table(blocks: DataFrame, seed=SEED, with_split: bool = True)
     df = standardize_columns(blocks, stats, HOUSING_INPUTS)
     if not with_split:
         return df.select("block_id", "features", F.col("med_house_value").alias("target"))
-    df = assign_split(df, "block_id", ["train", "test"], holdout_counts(0.2), seed)
+    df = assign_split(df, "block_id", ["train", "test"], holdout_counts(0.2), seed, keys=blocks)
     return df.select("block_id", "features", F.col("med_house_value").alias("target"), "split")
 
 

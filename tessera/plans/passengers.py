@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 
 from tessera.operators.ranking import assign_split, value_rank
 from tessera.operators.tabular import (collapse_categories, encode_with_vocabularies,
-                                       fit_vocabularies, impute_group_mean, impute_group_median,
-                                       strip_blanks, zip_by_id)
+                                       fit_scaler, fit_vocabularies, impute_group_mean, impute_group_median,
+                                       standardize_columns, strip_blanks, zip_by_id)
+from tessera.session import fresh_dir
 from tessera.sources.tables import read_table
 
 SEED = 42
@@ -49,7 +50,8 @@ def passenger_feature_table(passengers: DataFrame, seed=SEED, with_split: bool =
         validation = F.floor(n / F.lit(5)).cast("long")
         return [n - validation, validation]
 
-    df = assign_split(df, "passenger_id", ["train", "validation"], sizes, seed, by=["_labelled"])
+    df = assign_split(df, "passenger_id", ["train", "validation"], sizes, seed, by=["_labelled"],
+                      keys=passengers.select("passenger_id", F.col("survived").isNotNull().alias("_labelled")))
     df = df.withColumn("split", F.when(F.col("_labelled"), F.col("split")).otherwise(F.lit("test")))
     return df.select(*FEATURE_COLUMNS)
 
@@ -59,6 +61,16 @@ def passenger_feature_frame(spark: SparkSession, root: str, seed=SEED, with_spli
     return passenger_feature_table(read_table(spark, root, "passengers"), seed, with_split)
 
 
+def passenger_scaler_fit_apply(spark: SparkSession, root: str, seed=SEED, stats_path: str | None = None) -> DataFrame:
+    """Features standardised by the mean and deviation of the training rows, which are stored as a one-row table for later scoring."""
+    features = passenger_feature_frame(spark, root, seed)
+    if stats_path is None:
+        stats_path = f"{fresh_dir(spark, 'passenger-scaler')}/stats"
+    fit_scaler(features.where(F.col("split") == "train"), FEATURE_ORDER).write.parquet(stats_path)
+    scaled = standardize_columns(features, spark.read.parquet(stats_path), FEATURE_ORDER)
+    return scaled.select("passenger_id", "split", "features", "survived")
+
+
 FEATURE_SCHEMA = ("passenger_id bigint, pclass int, sex int, age double, sibsp int, parch int, fare double, "
                   "embarked int, fare_mean double, honorific int, family_num int, alone int, survived int, "
                   "split string")
@@ -73,7 +85,6 @@ def passenger_features(spark: SparkSession, root: str, seed=SEED, path: str | No
     """Compute the feature table, store it partitioned by split at ``path`` (a
     fresh folder under the checkpoint folder by default) and return it."""
     if path is None:
-        from tessera.session import fresh_dir
         path = fresh_dir(spark, "passenger-features")
     write_feature_table(passenger_feature_frame(spark, root, seed), path)
     return spark.read.schema(FEATURE_SCHEMA).parquet(path).select(*FEATURE_COLUMNS)
@@ -203,3 +214,9 @@ SELECT pclass, sex, count(*) AS passengers, CAST(sum(survived) AS BIGINT) AS sur
   avg(CAST(survived AS DOUBLE)) AS survival_rate
 FROM passengers WHERE survived IS NOT NULL GROUP BY pclass, sex
 """
+
+PASSENGER_SCALER_FIT_APPLY_SQL = f"""
+WITH f AS ({PASSENGER_FEATURES_SQL})
+SELECT passenger_id, split, [{", ".join(f"(f.{c} - s.{c}_mean) / nullif(s.{c}_sd, 0)" for c in FEATURE_ORDER)}] AS features, survived
+FROM f, (SELECT {", ".join(f"avg({c}) AS {c}_mean, stddev_samp({c}) AS {c}_sd" for c in FEATURE_ORDER)} FROM f WHERE split = 'train') s
+"""

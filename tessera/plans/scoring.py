@@ -47,13 +47,10 @@ def write_predictions(df: DataFrame, path: str) -> None:
 
 def housing_value_scoring(spark: SparkSession, root: str) -> DataFrame:
     feats = housing_feature_table(read_table(spark, root, "housing_blocks"), with_split=False)
-    feats = feats.select("block_id", "features")
     layers = load_latest_model(spark, root, "housing_mlp")
-    scored = score_vectors(spark, feats, layers, "features", ["block_id"], "block_id bigint")
-    target = read_table(spark, root, "housing_blocks").select("block_id", "med_house_value")
+    scored = score_vectors(spark, feats, layers, "features", ["block_id", "target"], "block_id bigint, target double")
     pred = F.col("scores")[0]
-    return scored.join(target, "block_id").select(
-        "block_id", pred.alias("prediction"), F.pow(pred - F.col("med_house_value"), 2).alias("squared_error"))
+    return scored.select("block_id", pred.alias("prediction"), F.pow(pred - F.col("target"), 2).alias("squared_error"))
 
 
 def wine_quality_scoring(spark: SparkSession, root: str) -> DataFrame:

@@ -17,8 +17,8 @@ SPLITS = ["train", "validation", "test"]
 FRACTIONS = [0.7, 0.2, 0.1]
 
 
-def with_splits(wine: DataFrame, seed=SEED) -> DataFrame:
-    return assign_split(wine, "sample_id", SPLITS, fraction_counts(FRACTIONS), seed)
+def with_splits(wine: DataFrame, seed=SEED, keys: DataFrame | None = None) -> DataFrame:
+    return assign_split(wine, "sample_id", SPLITS, fraction_counts(FRACTIONS), seed, keys=keys)
 
 
 def wine_feature_table(wine: DataFrame, seed=SEED, with_split: bool = True) -> DataFrame:
@@ -27,7 +27,7 @@ def wine_feature_table(wine: DataFrame, seed=SEED, with_split: bool = True) -> D
     df = standardize_columns(wine, stats, WINE_MEASUREMENTS)
     if not with_split:
         return df.select("sample_id", "features", "quality")
-    df = with_splits(df, seed)
+    df = with_splits(df, seed, keys=wine)
     return df.select("sample_id", "features", "quality",
                      one_hot(F.col("quality"), 10).alias("quality_onehot"), "split")
 
