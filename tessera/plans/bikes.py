@@ -52,7 +52,7 @@ def bike_reading_upsert(spark: SparkSession, root: str, path: str | None = None,
     for b in range(n_batches):
         batch = readings.where(F.pmod(F.xxhash64("reading_id"), F.lit(n_batches)) == b)
         upsert_readings(spark, path, batch)
-    return read_merged(spark, path, CURRENT_COLUMNS, CURRENT_SCHEMA)
+    return read_merged(spark, path, CURRENT_COLUMNS, CURRENT_SCHEMA, "month")
 
 
 def hour_index(dteday: Column, hr: Column) -> Column:

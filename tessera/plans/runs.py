@@ -12,11 +12,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tessera.operators.merge import latest_per_key, merge_latest, read_merged
+from tessera.operators.merge import bucket, latest_per_key, merge_latest, read_merged
 from tessera.sources.tables import SCHEMAS, read_table
 
 DEFAULT_PATIENCE = 10
 DEFAULT_DELTA = 1e-4
+METRIC_BUCKETS = 16
 METRIC_COLUMNS = ["run_id", "epoch", "project", "train_loss", "train_accuracy", "validation_loss",
                   "validation_accuracy", "epochs_per_second", "elapsed_seconds", "logged_at"]
 
@@ -36,15 +37,19 @@ def run_metrics_table(spark: SparkSession, root: str) -> DataFrame:
 
 
 def append_run_metrics(spark: SparkSession, rows: DataFrame, runs: DataFrame, path: str) -> None:
-    """Append validation rows to the metrics table at ``path`` (partitioned by
-    run_id); appending the same rows again changes nothing."""
-    merge_latest(spark, path, attach_project(rows, runs), ["run_id", "epoch"], ["logged_at"], "run_id",
-                 schema=METRICS_SCHEMA)
+    """Append validation rows to the metrics table at ``path`` (in buckets of
+    runs); appending the same rows again changes nothing."""
+    rows = attach_project(rows, runs).withColumn("_bucket", bucket(spark, path, ["run_id"], METRIC_BUCKETS))
+    merge_latest(spark, path, rows, ["run_id", "epoch", "_bucket"], ["logged_at"], "_bucket", schema=METRICS_SCHEMA)
 
 
 METRICS_SCHEMA = ("run_id string, epoch int, project string, train_loss double, train_accuracy double, "
                   "validation_loss double, validation_accuracy double, epochs_per_second double, "
-                  "elapsed_seconds double, logged_at timestamp")
+                  "elapsed_seconds double, logged_at timestamp, _bucket string")
+
+
+def read_run_metrics(spark: SparkSession, path: str) -> DataFrame:
+    return read_merged(spark, path, METRIC_COLUMNS, METRICS_SCHEMA, "_bucket")
 
 
 def run_metrics_log(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
@@ -54,7 +59,7 @@ def run_metrics_log(spark: SparkSession, root: str, path: str | None = None) ->
         from tessera.session import fresh_dir
         path = fresh_dir(spark, "run-metrics")
     append_run_metrics(spark, read_table(spark, root, "epoch_log"), read_table(spark, root, "training_runs"), path)
-    return read_merged(spark, path, METRIC_COLUMNS, METRICS_SCHEMA)
+    return read_run_metrics(spark, path)
 
 
 def epoch_metrics(batches: DataFrame) -> DataFrame:

@@ -2,9 +2,8 @@
 
 A model version is the set of parameter rows ``(model_key, run_id, layer,
 param)`` saved together.  The current version of a key is the run whose rows
-have the latest ``saved_at`` (the larger run_id on a tie).  Saving writes the
-new version's rows partitioned by model key and run, so replacing one run's
-version rewrites only that partition, and the version becomes current by
+have the latest ``saved_at`` (the larger run_id on a tie).  A store keeps one part per
+model key and run; saving writes only that part, and the version becomes current by
 carrying a ``saved_at`` later than every existing row.
 """
 
@@ -16,10 +15,12 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.sources.snapshots import part_label, read_parts, replace_parts
 from tessera.sources.tables import SCHEMAS, read_table
 
 WEIGHT_COLUMNS = ["model_key", "run_id", "saved_at", "layer", "kind", "param", "activation",
                   "shape", "data"]
+STORE_PARTS = ["model_key", "run_id"]
 
 
 def latest_versions(weights: DataFrame) -> DataFrame:
@@ -82,13 +83,14 @@ def model_rows(layers: list[dict]) -> list[tuple]:
     return out
 
 
-def write_store(weights: DataFrame, path: str) -> None:
-    """Lay a weights table out as a store partitioned by model key and run."""
-    weights.select(*WEIGHT_COLUMNS).write.mode("overwrite").partitionBy("model_key", "run_id").parquet(path)
+def write_store(spark: SparkSession, weights: DataFrame, path: str) -> None:
+    """Lay a weights table out as a store with a part per model key and run."""
+    runs = [r[0] for r in weights.select(part_label(STORE_PARTS)).distinct().collect()]
+    replace_parts(spark, path, weights.select(*WEIGHT_COLUMNS), STORE_PARTS, runs)
 
 
 def read_store(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(SCHEMAS["model_weights"]).parquet(path).select(*WEIGHT_COLUMNS)
+    return read_parts(spark, path, SCHEMAS["model_weights"], STORE_PARTS).select(*WEIGHT_COLUMNS)
 
 
 def save_version(spark: SparkSession, path: str, params: DataFrame, model_key: str,
@@ -96,10 +98,9 @@ def save_version(spark: SparkSession, path: str, params: DataFrame, model_key: s
     """Save ``params`` (``layer, kind, param, activation, shape, data``) as the
     version of ``model_key`` written by ``run_id``.
 
-    Only the ``(model_key, run_id)`` partition is written (dynamic partition
-    overwrite), so an earlier save by the same run is replaced and every other
-    version is untouched.  Its ``saved_at`` is later than any row in the store,
-    which makes it the latest version as soon as its partition is committed.
+    An earlier save by the same run is replaced and every other version is untouched.
+    Its ``saved_at`` is later than any row in the store, which makes it the latest
+    version.  All this happens at once, when the store's next commit appears.
     """
     last = read_store(spark, path).agg(F.max("saved_at").alias("m")).collect()[0]["m"]
     now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
@@ -108,8 +109,7 @@ def save_version(spark: SparkSession, path: str, params: DataFrame, model_key: s
                         F.lit(stamp).cast("timestamp").alias("saved_at"),
                         "layer", "kind", "param", "activation", "shape",
                         F.col("data").cast("array<float>").alias("data"))
-    (new.select(*WEIGHT_COLUMNS).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("model_key", "run_id").parquet(path))
+    replace_parts(spark, path, new.select(*WEIGHT_COLUMNS), STORE_PARTS, [f"{model_key}/{run_id}"])
 
 
 def params_frame(spark: SparkSession, layers: list[dict]) -> DataFrame:

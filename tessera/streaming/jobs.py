@@ -22,7 +22,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.operators.merge import merge_latest, read_merged
+from tessera.operators.merge import bucket, merge_latest, read_merged
 from tessera.plans import bikes as B
 from tessera.plans import runs as R
 from tessera.plans.images import digit_images, score_images
@@ -31,8 +31,8 @@ from tessera.session import fresh_dir
 from tessera.sources.tables import SCHEMAS, read_table, table_path
 from tessera.sources.weights import load_latest_model
 
-# Buckets of the merged stream tables: a micro-batch rewrites only the buckets
-# it touches, so raise this with the table size to keep rewrites small.
+# Buckets of new merged stream tables: a micro-batch rewrites only the buckets
+# it touches, so a table that will be large should begin with more.
 N_BUCKETS = 16
 
 
@@ -54,10 +54,6 @@ def _run(query, once: bool = True):
     return q
 
 
-def _bucket(*cols) -> F.Column:
-    return F.pmod(F.xxhash64(*cols), F.lit(N_BUCKETS)).cast("int")
-
-
 # ------------------------------------------------------------------ bike readings
 
 def bike_reading_stream_upsert(spark: SparkSession, root: str, out_dir: str | None = None,
@@ -68,14 +64,14 @@ def bike_reading_stream_upsert(spark: SparkSession, root: str, out_dir: str | No
     writer = (stream.writeStream.option("checkpointLocation", f"{out_dir}/checkpoint")
               .foreachBatch(lambda batch, _id: B.upsert_readings(spark, table, batch)))
     _run(writer)
-    return read_merged(spark, table, B.CURRENT_COLUMNS, B.CURRENT_SCHEMA)
+    return read_merged(spark, table, B.CURRENT_COLUMNS, B.CURRENT_SCHEMA, "month")
 
 
 # ------------------------------------------------------------------ epoch log monitor
 
 STATE_COLUMNS = ["run_id", "validations", "best_loss", "best_epoch", "saves", "stop_epoch", "counter"]
 STATE_SCHEMA = ("run_id string, validations bigint, best_loss double, best_epoch int, saves int, "
-                "stop_epoch int, counter int, _version bigint, _bucket int")
+                "stop_epoch int, counter int, _version bigint, _bucket string")
 
 
 def epoch_log_stream_monitor(spark: SparkSession, root: str, out_dir: str | None = None,
@@ -91,25 +87,25 @@ def epoch_log_stream_monitor(spark: SparkSession, root: str, out_dir: str | None
             return
         R.append_run_metrics(spark, batch, runs, metrics)
         touched = batch.select("run_id").distinct()
-        m = read_merged(spark, metrics, R.METRIC_COLUMNS, R.METRICS_SCHEMA).join(touched, "run_id", "left_semi")
+        m = R.read_run_metrics(spark, metrics).join(touched, "run_id", "left_semi")
         fresh = (R.early_stopping_state(m, runs)
                  .withColumn("_version", F.lit(batch_id).cast("bigint"))
-                 .withColumn("_bucket", _bucket(F.col("run_id"))))
+                 .withColumn("_bucket", bucket(spark, state, ["run_id"], N_BUCKETS)))
         merge_latest(spark, state, fresh, ["run_id", "_bucket"], ["_version"], "_bucket", schema=STATE_SCHEMA)
         batch.unpersist()
 
     stream = read_stream(spark, root, "epoch_log", max_files)
     _run(stream.writeStream.option("checkpointLocation", f"{out_dir}/checkpoint").foreachBatch(on_batch))
-    return read_merged(spark, state, STATE_COLUMNS, STATE_SCHEMA)
+    return read_merged(spark, state, STATE_COLUMNS, STATE_SCHEMA, "_bucket")
 
 
 # ------------------------------------------------------------------ batch log roll-up
 
 BATCH_SCHEMA = ("run_id string, epoch int, phase string, batch_id int, n_rows int, loss double, "
-                "n_correct int, logged_at timestamp, _bucket int")
+                "n_correct int, logged_at timestamp, _bucket string")
 EPOCH_COLUMNS = ["run_id", "epoch", "phase", "batches", "rows", "loss", "accuracy"]
 EPOCH_SCHEMA = ("run_id string, epoch int, phase string, batches bigint, rows bigint, loss double, "
-                "accuracy double, _version bigint, _bucket int")
+                "accuracy double, _version bigint, _bucket string")
 
 
 def batch_log_stream_epochs(spark: SparkSession, root: str, out_dir: str | None = None,
@@ -124,7 +120,7 @@ def batch_log_stream_epochs(spark: SparkSession, root: str, out_dir: str | None
     keys = ["run_id", "epoch", "phase"]
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.withColumn("_bucket", _bucket(F.col("run_id"), F.col("epoch"))).persist()
+        rows = batch.withColumn("_bucket", bucket(spark, base, ["run_id", "epoch"], N_BUCKETS)).persist()
         if rows.isEmpty():
             rows.unpersist()
             return
@@ -134,13 +130,13 @@ def batch_log_stream_epochs(spark: SparkSession, root: str, out_dir: str | None
         kept = merged.join(touched, [*keys, "_bucket"], "left_semi")
         fresh = (R.epoch_metrics(kept.drop("_bucket"))
                  .withColumn("_version", F.lit(batch_id).cast("bigint"))
-                 .withColumn("_bucket", _bucket(F.col("run_id"), F.col("epoch"))))
+                 .withColumn("_bucket", bucket(spark, result, ["run_id", "epoch"], N_BUCKETS)))
         merge_latest(spark, result, fresh, [*keys, "_bucket"], ["_version"], "_bucket", schema=EPOCH_SCHEMA)
         rows.unpersist()
 
     stream = read_stream(spark, root, "batch_log", max_files)
     _run(stream.writeStream.option("checkpointLocation", f"{out_dir}/checkpoint").foreachBatch(on_batch))
-    return read_merged(spark, result, EPOCH_COLUMNS, EPOCH_SCHEMA)
+    return read_merged(spark, result, EPOCH_COLUMNS, EPOCH_SCHEMA, "_bucket")
 
 
 # ------------------------------------------------------------------ image scoring

@@ -19,7 +19,7 @@ def test_upsert_idempotent_and_order_free(spark, sf_dir, tmp_path):
     B.upsert_readings(spark, path, late_first.limit(4000))
     B.upsert_readings(spark, path, raw)
     B.upsert_readings(spark, path, raw.limit(100))
-    got = sorted(B.read_merged(spark, path, B.CURRENT_COLUMNS, B.CURRENT_SCHEMA).collect())
+    got = sorted(B.read_merged(spark, path, B.CURRENT_COLUMNS, B.CURRENT_SCHEMA, "month").collect())
     want = sorted(B.current_readings(raw, B.CURRENT_COLUMNS).collect())
     assert got == want
 
