@@ -122,8 +122,8 @@ ACTIVATE = {
 
 
 def forward(layers: list[dict], x: np.ndarray) -> np.ndarray:
-    """Run a layer list (dense, conv, maxpool, flatten with an activation each)
-    over a batch ``x`` in double precision and return the final outputs."""
+    """Run a layer list (dense, conv, maxpool, flatten, batchnorm by its stored
+    statistics, layernorm, with an activation each) over a batch ``x`` in double precision and return the final outputs."""
     h = x.astype(np.float64)
     for layer in layers:
         kind = layer["kind"]
@@ -138,6 +138,12 @@ def forward(layers: list[dict], x: np.ndarray) -> np.ndarray:
             h = maxpool2d(h, int(kh), int(kw))
         elif kind == "flatten":
             h = h.reshape(h.shape[0], -1)
+        elif kind == "batchnorm":
+            mean, variance = (layer[name].reshape(-1, *[1] * (h.ndim - 2)) for name in ("running_mean", "running_var"))
+            h = (h - mean) / np.sqrt(variance + 1e-5)
+        elif kind == "layernorm":
+            axes = tuple(range(1, h.ndim))
+            h = (h - h.mean(axis=axes, keepdims=True)) / np.sqrt(h.var(axis=axes, keepdims=True) + 1e-5)
         else:
             raise ValueError(f"unsupported layer kind {kind}")
         h = ACTIVATE[layer.get("activation")](h)

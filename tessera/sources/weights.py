@@ -15,6 +15,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.functions.nn import STORED
 from tessera.sources.snapshots import part_label, read_parts, replace_parts
 from tessera.sources.tables import SCHEMAS, read_table
 
@@ -72,12 +73,12 @@ def model_rows(layers: list[dict]) -> list[tuple]:
     """Layer list to ``(layer, kind, param, activation, shape, data)`` rows."""
     out = []
     for i, layer in enumerate(layers):
-        for param in ("weight", "bias"):
+        for param in STORED:
             if param in layer:
                 arr = np.asarray(layer[param], dtype=np.float32)
                 out.append((layer.get("layer", i), layer["kind"], param, layer.get("activation"),
                             [int(s) for s in arr.shape], [float(v) for v in arr.ravel()]))
-        if "config" in layer or layer["kind"] in ("maxpool", "flatten"):
+        if "config" in layer or layer["kind"] in ("maxpool", "flatten", "layernorm"):
             out.append((layer.get("layer", i), layer["kind"], "config", layer.get("activation"),
                         [int(s) for s in layer.get("config", [])], []))
     return out
@@ -115,7 +116,7 @@ def save_version(spark: SparkSession, path: str, params: DataFrame, model_key: s
 def params_frame(spark: SparkSession, layers: list[dict]) -> DataFrame:
     return spark.createDataFrame(
         model_rows(layers),
-        "layer int, kind string, param string, activation string, shape array<int>, data array<float>")
+        "layer int, kind string, param string, activation string, shape array<int>, data array<float>", verifySchema=False)
 
 
 LATEST_CHECKPOINT_SQL = """
