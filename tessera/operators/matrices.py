@@ -1,9 +1,9 @@
 """Matrices held as tables.
 
 * :func:`gram_matrix` - ``X^T X`` of a tall table (one row per sample, one
-  column per feature): every product is a column sum, so the whole matrix is
-  one aggregate with map-side partial sums; the data is scanned once and
-  nothing is shuffled but k(k+1)/2 partial sums per task.
+  column per feature): each task multiplies its blocks of rows as dense matrices
+  and adds the products up; the data is scanned once and only one k x k matrix
+  per task is shuffled.
 * :func:`matrix_product` - a general product of two matrices in long form
   ``(i, k, value)`` x ``(k, j, value)``: an equi-join on the inner index and a
   sum per ``(i, j)``.  AQE broadcasts the smaller side when its measured size
@@ -12,21 +12,30 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
 def gram_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """``(i, j, value)`` of ``X^T X`` with X the given columns as doubles."""
-    x = [F.col(c).cast("double") for c in cols]
-    k = len(x)
-    sums = df.agg(*[F.sum(x[i] * x[j]).alias(f"g_{i}_{j}") for i in range(k) for j in range(i, k)])
-    cells = [F.struct(F.lit(i).alias("i"), F.lit(j).alias("j"),
-                      F.col(f"g_{min(i, j)}_{max(i, j)}").alias("value"))
-             for i in range(k) for j in range(k)]
-    return sums.select(F.explode(F.array(*cells)).alias("c")).select("c.i", "c.j", "c.value")
+    """``(i, j, value)`` of ``X^T X`` with X the given columns as doubles; null where no row has both columns."""
+    k = len(cols)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total, rows = np.zeros((k, k)), np.zeros((k, k))
+        for batch in batches:
+            known = np.stack([c.is_valid().to_numpy(zero_copy_only=False) for c in batch.columns], axis=1).astype(float)
+            x = np.stack([c.fill_null(0.0).to_numpy() for c in batch.columns], axis=1)
+            total += x.T @ x
+            rows += known.T @ known
+        i, j = np.indices((k, k)).reshape(2, -1).astype(np.int32)
+        yield pa.RecordBatch.from_arrays([pa.array(v) for v in (i, j, total.ravel(), rows.ravel())], ["i", "j", "total", "rows"])
+
+    parts = df.select(*(F.col(c).cast("double").alias(f"x{n}") for n, c in enumerate(cols))).mapInArrow(run, "i int, j int, total double, rows double")
+    return parts.groupBy("i", "j").agg(F.when(F.sum("rows") > 0, F.sum("total")).alias("value"))
 
 
 def matrix_product(left: DataFrame, right: DataFrame) -> DataFrame:

@@ -7,6 +7,8 @@ order and joined as arrays.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -56,27 +58,40 @@ def slice_weights(z: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray, np
     return low, high, (at - stands[low]) / np.maximum(stands[high] - stands[low], 1)
 
 
-def resample_slices(slices: DataFrame, depth: int = DEPTH) -> DataFrame:
-    """Every volume as ``depth`` slices at even distances, interpolated between the nearest present ones.
+def _whole_volumes(slices: DataFrame, schema: str, make: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> DataFrame:
+    """One tensor per volume, from its present ``z`` in ascending order and their slices ``[n, rows, cols]``.
 
-    Repeated rows count once and missing slices are bridged.  A volume whose slices differ
-    in size, or hold another number of elements than their size needs, gets no tensor.
+    Repeated rows count once.  A volume whose slices differ in size, or hold another number
+    of elements than their size needs, gets no tensor.
     """
+    def run(volume: pd.DataFrame) -> pd.DataFrame:
+        volume = volume.sort_values("z").drop_duplicates("z")
+        rows, cols = int(volume["n_rows"].iloc[0]), int(volume["n_cols"].iloc[0])
+        even = rows > 0 < cols and (volume["n_rows"] == rows).all() and (volume["n_cols"] == cols).all() and (volume["hu"].map(len) == rows * cols).all()
+        made = make(volume["z"].to_numpy().astype(np.int64), np.stack(volume["hu"]).reshape(-1, rows, cols)) if even else None
+        return pd.DataFrame([[volume["volume_id"].iloc[0], None if made is None else list(made.shape), None if made is None else made.ravel()]],
+                            columns=["volume_id", "shape", "values"])
+
+    return slices.select("volume_id", "z", "n_rows", "n_cols", "hu").groupBy("volume_id").applyInPandas(run, schema)
+
+
+def resample_slices(slices: DataFrame, depth: int = DEPTH) -> DataFrame:
+    """Every volume as ``depth`` slices at even distances, interpolated between the nearest present ones; missing slices are bridged."""
     if depth < 2:
         raise ValueError("depth must be at least 2")
 
-    def resample(volume: pd.DataFrame) -> pd.DataFrame:
-        volume = volume.sort_values("z").drop_duplicates("z")
-        rows, cols = int(volume["n_rows"].iloc[0]), int(volume["n_cols"].iloc[0])
-        even = (volume["n_rows"] == rows).all() and (volume["n_cols"] == cols).all() and (volume["hu"].map(len) == rows * cols).all()
-        shape = values = None
-        if even:
-            hu = np.stack(volume["hu"]).astype(np.float64)
-            low, high, share = slice_weights(volume["z"].to_numpy().astype(np.int64), depth)
-            shape, values = [depth, rows, cols], (hu[low] + share[:, None] * (hu[high] - hu[low])).ravel()
-        return pd.DataFrame([[volume["volume_id"].iloc[0], shape, values]], columns=["volume_id", "shape", "values"])
+    def resample(z: np.ndarray, hu: np.ndarray) -> np.ndarray:
+        low, high, share = slice_weights(z, depth)
+        hu = hu.astype(np.float64)
+        return hu[low] + share[:, None, None] * (hu[high] - hu[low])
+
+    return _whole_volumes(slices, VOLUME_SCHEMA, resample)
 
-    return slices.select("volume_id", "z", "n_rows", "n_cols", "hu").groupBy("volume_id").applyInPandas(resample, VOLUME_SCHEMA)
+
+def project_slices(slices: DataFrame) -> DataFrame:
+    """The largest values of every volume along its rows and along its columns, side by side: ``[slices, cols + rows]``."""
+    return _whole_volumes(slices, "volume_id bigint, shape array<int>, values array<smallint>",
+                          lambda z, hu: np.concatenate([hu.max(axis=1), hu.max(axis=2)], axis=1))
 
 
 def video_frame_stacking(spark: SparkSession, root: str) -> DataFrame:
@@ -89,6 +104,11 @@ def scan_resample(spark: SparkSession, root: str) -> DataFrame:
     return resample_slices(read_table(spark, root, "scan_slices"))
 
 
+def scan_projections(spark: SparkSession, root: str) -> DataFrame:
+    """Front and side maximum-intensity projections of every scan, for quick review and two-dimensional models."""
+    return project_slices(read_table(spark, root, "scan_slices"))
+
+
 VIDEO_FRAME_STACKING_SQL = """
 WITH f AS (SELECT DISTINCT *, height > 0 AND width > 0 AND octet_length(data) = height * width * 3 AS good FROM video_frames),
 v AS (SELECT clip_id, min(t) AS t_min, max(t) AS t_max, CAST(count(*) FILTER (good) AS INTEGER) AS frames, list(t) FILTER (good) AS ts,
@@ -115,3 +135,14 @@ o AS (SELECT n.volume_id, k, list_transform(range(len(a.hu)), lambda i: a.hu[i +
 SELECT volume_id, CASE WHEN even THEN [{DEPTH}, r, c] END AS shape, values
 FROM v LEFT JOIN (SELECT volume_id, flatten(list(part ORDER BY k)) AS values FROM o GROUP BY volume_id) USING (volume_id)
 """
+
+SCAN_PROJECTIONS_SQL = """
+WITH s AS (SELECT DISTINCT ON (volume_id, z) * FROM scan_slices),
+v AS (SELECT volume_id, count(*) AS d, min(n_rows) AS r, min(n_cols) AS c, min(n_rows) > 0 AND min(n_cols) > 0 AND min(n_rows) = max(n_rows)
+        AND min(n_cols) = max(n_cols) AND bool_and(len(hu) = n_rows * n_cols) AS even FROM s GROUP BY volume_id),
+p AS (SELECT volume_id, z, list_concat(
+        list_transform(range(n_cols), lambda x: list_max(list_transform(range(n_rows), lambda y: hu[y * n_cols + x + 1]))),
+        list_transform(range(n_rows), lambda y: list_max(hu[y * n_cols + 1 : (y + 1) * n_cols]))) AS part FROM s)
+SELECT volume_id, CASE WHEN even THEN [d, c + r] END AS shape, CASE WHEN even THEN values END AS values
+FROM v JOIN (SELECT volume_id, flatten(list(part ORDER BY z)) AS values FROM p GROUP BY volume_id) USING (volume_id)
+"""

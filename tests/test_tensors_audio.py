@@ -53,6 +53,29 @@ def test_permute_reshape_rules(spark):
     assert crop == [8, 9, 13, 14]
 
 
+def test_concat_along_any_axis(spark):
+    draw = np.random.default_rng(4)
+    for axis, sizes in ((1, (1, 3, 2)), (0, (2, 1)), (-1, (4, 4, 1))):
+        parts = []
+        for size in sizes:
+            shape = [2, 3, 5]
+            shape[axis] = size
+            parts.append(draw.integers(0, 99, shape))
+        row = spark.createDataFrame([tuple(p.ravel().tolist() for p in parts)], ", ".join(f"v{k} array<int>" for k in range(len(parts))))
+        joined, shape = T.concat([(F.col(f"v{k}"), p.shape) for k, p in enumerate(parts)], axis)
+        want = np.concatenate(parts, axis)
+        assert shape == list(want.shape) and row.select(joined).first()[0] == want.ravel().tolist()
+    with pytest.raises(ValueError):
+        T.concat([(F.col("a"), [2, 3]), (F.col("b"), [3, 2])], 0)
+
+
+def test_element_moments_of_ragged_rows_with_nulls(spark):
+    rows = [(1, [1, 2, None]), (1, [3, 2]), (1, [8, None, 5]), (2, [7])]
+    found = {r["k"]: r for r in P.element_moments(spark.createDataFrame(rows, "k long, v array<short>").repartition(3), "k", "v").collect()}
+    assert found[1]["mean"] == pytest.approx([4, 2, 5]) and found[1]["sd"] == [pytest.approx(13 ** 0.5), 0, None]
+    assert (found[2]["mean"], found[2]["sd"]) == ([7], [None])
+
+
 def test_spectrogram_matches_direct_dft(spark, sf_dir):
     rows = A.audio_spectrograms(spark, sf_dir)
     clips = {(r["clip_id"], r["channel"]): r for r in

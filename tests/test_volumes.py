@@ -15,6 +15,7 @@ def test_clips_equal_sql(spark, sf_dir, duck):
 
 def test_volumes_equal_sql(spark, sf_dir, duck):
     assert_same(volumes.scan_resample(spark, sf_dir), duck, volumes.SCAN_RESAMPLE_SQL)
+    assert_same(volumes.scan_projections(spark, sf_dir), duck, volumes.SCAN_PROJECTIONS_SQL)
 
 
 def test_augmentation_equals_sql(spark, sf_dir, duck):
