@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tessera.operators.merge import latest_per_key, merge_latest, read_merged
 from tessera.operators.ranking import assign_split, fraction_counts, hash_rank
+from tessera.session import shared_dir
 from tessera.sources.tables import read_table
 from tessera.sources.weights import load_latest_model
 
@@ -104,15 +105,19 @@ def bike_day_sequences(spark: SparkSession, root: str) -> DataFrame:
 
 
 def bike_sequence_batches(spark: SparkSession, root: str, seed=SEED, batch_size: int = 32) -> DataFrame:
-    seq = bike_day_sequences(spark, root).withColumn(
-        "_key", F.concat_ws(":", F.col("station_id").cast("string"), "dteday"))
-    seq = assign_split(seq, "_key", ["train", "validation", "test"], fraction_counts([0.7, 0.2, 0.1]), seed)
-    train = hash_rank(seq.where(F.col("split") == "train"), "_key", seed, "batch", 1, out="_r", total="_t")
+    """Day sequences with their split and batch.  Both are dealt on the days' keys alone;
+    the sequences are already grouped by these keys, so joining them moves no sequence."""
+    shared_dir(spark)
+    hours = complete_days(spark, root)
+    days = hours.select("station_id", "dteday").distinct().withColumn("_key", F.concat_ws(":", F.col("station_id").cast("string"), "dteday")).checkpoint()
+    days = assign_split(days, "_key", ["train", "validation", "test"], fraction_counts([0.7, 0.2, 0.1]), seed)
+    train = hash_rank(days.where(F.col("split") == "train"), "_key", seed, "batch", 1, out="_r", total="_t")
     train = train.withColumn("batch_id", F.when(
         F.col("_r") < F.floor(F.col("_t") / batch_size) * batch_size,
         F.floor(F.col("_r") / batch_size)).cast("int")).drop("_r", "_t")
-    rest = seq.where(F.col("split") != "train").withColumn("batch_id", F.lit(None).cast("int"))
-    return train.unionByName(rest).select("station_id", "dteday", "split", "batch_id", "x", "y")
+    rest = days.where(F.col("split") != "train").withColumn("batch_id", F.lit(None).cast("int"))
+    return day_sequence_table(hours).join(train.unionByName(rest), ["station_id", "dteday"]).select(
+        "station_id", "dteday", "split", "batch_id", "x", "y")
 
 
 RNN_INPUTS = [X_FIELDS.index("temp_z"), X_FIELDS.index("hum"), X_FIELDS.index("windspeed")]
