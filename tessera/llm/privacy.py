@@ -108,28 +108,27 @@ def revealing_terms(found: DataFrame) -> DataFrame:
 
 
 def _term_spans(found: DataFrame, terms: DataFrame) -> DataFrame:
-    """``(key, terms)``: the spans of revealing terms in each text that has some."""
-    words = found.select("key", F.posexplode(F.split("text", r"(?<=[^\p{L}])|(?=[^\p{L}])")).alias("place", "word"))
-    hit = words.withColumn("term", F.lower("word")).join(sent(terms) or terms, "term", "left_semi").select("key").distinct()
-    near = words.join(hit, "key", "left_semi").selectExpr(
-        "key", "word", "int(sum(length(word)) OVER (PARTITION BY key ORDER BY place)) AS end").withColumn("term", F.lower("word")).join(terms, "term")
+    """``(digest, terms)``: the spans of revealing terms in each different text that has some."""
+    words = lambda texts: texts.select("digest", F.posexplode(F.split("text", r"(?<=[^\p{L}])|(?=[^\p{L}])")).alias("place", "word")).withColumn("term", F.lower("word"))
+    hit = words(found).join(sent(terms) or terms, "term", "left_semi").select("digest").distinct().checkpoint()
+    once = found.select("digest", "text").join(sent(hit) or hit, "digest", "left_semi").dropDuplicates(["digest"])
+    near = words(once).withColumn("end", F.expr("int(sum(length(word)) OVER (PARTITION BY digest ORDER BY place))")).join(terms, "term")
     span = F.struct(F.lit(len(KINDS)).alias("kind"), (F.col("end") - F.length("word")).alias("start"), F.col("end"))
-    return near.groupBy("key").agg(F.sort_array(F.collect_list(span)).cast(SPANS).alias("terms"))
+    return near.groupBy("digest").agg(F.sort_array(F.collect_list(span)).cast(SPANS).alias("terms"))
 
 
 def find_personal_data(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """``(doc_id, text, entities, terms)``: each text with the spans of its entities and of revealing terms."""
     shared_dir(docs.sparkSession)
-    found = docs.select(F.col(doc_id).alias("key"), F.coalesce(F.col(text), F.lit("")).alias("text"))
+    found = docs.select(F.col(doc_id).alias("doc_id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
     found = found.withColumn("entities", find_entities(F.col("text")))
     terms = revealing_terms(found).checkpoint()
     none = F.array().cast(SPANS)
     if terms.isEmpty():
-        found = found.withColumn("terms", none)
-    else:
-        spans = _term_spans(found, terms).withColumnRenamed("key", "in").checkpoint()
-        found = found.join(spans, F.col("key") == F.col("in"), "left").withColumn("terms", F.coalesce("terms", none))
-    return found.select(F.col("key").alias("doc_id"), "text", "entities", "terms")
+        return found.withColumn("terms", none)
+    found = found.withColumn("digest", F.sha2("text", 256))
+    spans = _term_spans(found, terms).checkpoint()
+    return found.join(spans, "digest", "left").select("doc_id", "text", "entities", F.coalesce("terms", none).alias("terms"))
 
 
 def sanitise(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
