@@ -10,7 +10,7 @@ one whose merges aren't forestalled by a merge across its border, which makes th
 that of byte-pair merging; characters without a piece become their bytes' pieces.
 
 Defined cases: null texts count as empty and have no pieces; very long words are encoded
-like others; equal rows get equal ids; an empty table gives an empty result; other
+like others; equal rows get equal ids; U+0000 is a character like others; an empty table gives an empty result; other
 columns are kept.  Decoding gives the text back exactly, apart from U+2581, which the
 vocabulary uses for the blank and which comes back as one.
 """
@@ -18,15 +18,15 @@ vocabulary uses for the blank and which comes back as one.
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from tessera.llm.words import blocks, hash_spans, mix, text_bytes
+from tessera.llm.textcolumns import with_text_columns
+from tessera.llm.words import hash_spans, mix, text_bytes
 
 _KNOWN_WORDS = 600_000
 _NEVER = np.int64(1 << 40)
@@ -174,7 +174,8 @@ class Encoder:
         a, b, piece = self._edges(text)
         lead = (text & 0xC0) != 0x80  # first bytes of characters
         lead[at[-1]:] = False
-        lone = lead & (text != 0)
+        lone = lead.copy()
+        lone[at[:-1] + length] = False  # the bytes between words
         lone[a[lead[np.minimum(b, len(text) - 1)] & (self.v.rank[piece] == 0)]] = False
         lone = np.flatnonzero(lone)
         size = np.select([text[lone] < 0x80, text[lone] < 0xE0, text[lone] < 0xF0], [1, 2, 3], 4)
@@ -256,23 +257,22 @@ def decode(v: Vocabulary, tokens: np.ndarray, begin: np.ndarray) -> pa.Array:
 
 
 def encode_texts(docs: DataFrame, model: str, text: str = "text", ids: str = "piece_ids") -> DataFrame:
-    """The documents with their texts' piece ids as the array column ``ids``, and ``round_trip``: whether they decode to the text."""
+    """The documents with their texts' piece ids as the array column ``ids``, and ``round_trip``: whether they decode to the text.
+
+    Columns that the documents have under these names are replaced.
+    """
     vocabulary = docs.sparkSession.sparkContext.broadcast(Vocabulary(model))
-    plain = docs.toDF(*(f"c{i}" for i in range(len(docs.columns))))
-    names, body = plain.columns, f"c{docs.columns.index(text)}"
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def start() -> Callable[[pa.Array], list[pa.Array]]:
         encoder = Encoder(vocabulary.value)
-        for whole in batches:
-            for batch in blocks(whole, body, 4_000_000):
-                texts = batch.column(body)
-                tokens, begin = encoder.encode(texts)
-                same = pc.equal(decode(vocabulary.value, tokens, begin), texts.fill_null("").cast(pa.large_string()))
-                lists = pa.ListArray.from_arrays(pa.array(begin.astype(np.int32)), pa.array(tokens))
-                yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in names), lists, same], [*names, "ids", "same"])
-
-    schema = plain.withColumns({"ids": F.array().cast("array<int>"), "same": F.lit(True)}).schema
-    return plain.mapInArrow(run, schema).toDF(*docs.columns, ids, "round_trip")
+
+        def columns(texts: pa.Array) -> list[pa.Array]:
+            tokens, begin = encoder.encode(texts)
+            same = pc.equal(decode(vocabulary.value, tokens, begin), texts.cast(pa.large_string()))
+            return [pa.ListArray.from_arrays(pa.array(begin.astype(np.int32)), pa.array(tokens)), same]
+        return columns
+
+    return with_text_columns(docs, text, f"`{ids}` array<int>, round_trip boolean", start, 1_000_000)
 
 
 def document_pieces(spark, sf_dir: str) -> DataFrame:
