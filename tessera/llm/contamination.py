@@ -10,7 +10,8 @@ The benchmark is read in blocks of bounded size, each sent to all tasks, so docu
 are neither moved nor joined.
 
 Defined cases: upper and lower case and marks around words make no difference; null or
-blank texts and items match nothing; shorter items leak as a whole or not at all;
+blank texts and items match nothing; items of up to 12 words leak as a whole, those of
+fewer than five only word by word, and these don't cost a document its place;
 repeated rows are reported for each id; an item that stands in a document several times
 is reported once, with its best stretch; other columns are kept by :func:`remove_leaks`.
 """
@@ -28,8 +29,10 @@ from pyspark.sql import functions as F
 from tessera.llm.joins import sent
 from tessera.llm.words import Words, blocks, find_words, hash_spans, mix
 
-#: Replaced words may be spread evenly or lie together; five words must agree.
-MASKS = ("11111", "111011", "1101101", "101010101")
+#: Five words must agree. Whichever 3 of 12 words or 4 of 16 are replaced, one of these masks still fits.
+MASKS = ("11111", "111011", "1101101", "1110101", "111001001")
+#: Masks for whole items that are shorter than that.
+SHORT_MASKS = ("1", "11", "111", "1111")
 #: A leak is a stretch of so many words, or the whole item if it is shorter, of which this share agree.
 MIN_WORDS = 12
 MIN_SHARE = 0.75
@@ -71,18 +74,23 @@ class _Index:
         words = find_words(pc.utf8_lower(pa.array(texts, pa.string())))
         self.ids, self.first, self.hashes = np.array(ids, np.int64), words.first, _plain_hashes(words)
         self.seeds = []
-        for mask in MASKS:
+        size = np.repeat(np.diff(self.first), np.diff(self.first))
+        for mask in (*SHORT_MASKS, *MASKS):
             at, seed = _seeds(self.hashes, self.first, mask)
+            if mask in SHORT_MASKS:
+                at, seed = at[size[at] == len(mask)], seed[size[at] == len(mask)]
+            if not len(at):
+                continue
             order = np.argsort(seed, kind="stable")
             seed, at = seed[order], at[order]
             table = np.zeros(1 << 20, np.bool_)
             table[seed >> np.uint64(44)] = True
-            self.seeds.append((seed, at, table))
+            self.seeds.append((mask, seed, at, table))
 
     def overlays(self, hashes: np.ndarray, first: np.ndarray) -> Iterator[tuple[int, int, int]]:
         """``(text, item, offset)`` of all places where seeds meet; ``offset`` is the item's first word in the text."""
-        found = []
-        for mask, (seeds, places, table) in zip(MASKS, self.seeds):
+        found = [np.zeros((0, 3), np.int64)]
+        for mask, seeds, places, table in self.seeds:
             at, seed = _seeds(hashes, first, mask)
             hit = table[seed >> np.uint64(44)]
             at, seed = at[hit], seed[hit]
@@ -150,8 +158,12 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", te
 
 
 def remove_leaks(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """The documents without benchmark passages, with their own columns; rows without an id stay."""
-    gone = find_leaks(docs, benchmark, doc_id, text).select(F.col("doc_id").alias("id")).distinct().checkpoint()
+    """The documents without benchmark passages, with their own columns; rows without an id stay.
+
+    Items of fewer than five words, such as "yes", are no sign of a leak here.
+    """
+    leaks = find_leaks(docs, benchmark, doc_id, text).where(F.col("item_words") > len(SHORT_MASKS))
+    gone = leaks.select(F.col("doc_id").alias("id")).distinct().checkpoint()
     return docs.join(sent(gone) or gone, docs[doc_id] == gone["id"], "left_anti")
 
 

@@ -6,6 +6,7 @@ import hashlib
 import os
 import re
 from collections import Counter
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -130,6 +131,44 @@ def test_leaks_survive_replaced_words(spark, odd, empty):
     assert contamination.find_leaks(empty, items).count() == 0 == contamination.find_leaks(odd, items.where("false")).count()
 
 
+def test_leaks_are_found_whichever_words_are_replaced(spark):
+    item = [f"w{k}" for k in range(12)]
+    docs = [(k, " ".join("zz" if j in gone else w for j, w in enumerate(item))) for k, gone in enumerate(combinations(range(12), 3))]
+    found = contamination.find_leaks(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame([(1, " ".join(item))], "item_id long, text string"))
+    assert {(r["doc_id"], r["matched_words"]) for r in found.collect()} == {(k, 9) for k in range(220)}
+
+
+def test_short_items_leak_as_a_whole_but_remove_nothing(spark):
+    docs = spark.createDataFrame([(1, "He said: who goes there now?"), (2, "who goes there"), (3, "Yes.")], "doc_id long, text string")
+    items = spark.createDataFrame([(1, "who goes there now"), (2, "yes")], "item_id long, text string")
+    assert {(r["doc_id"], r["item_id"], r["matched_words"], r["first_word"]) for r in contamination.find_leaks(docs, items).collect()} == {(1, 1, 4, 2), (3, 2, 1, 0)}
+    assert contamination.remove_leaks(docs, items).count() == 3
+
+
+def test_repeated_lines_equal_a_comparison_of_all_runs(spark):
+    """Every run of three lines or more that an earlier place has is gone, and no line that stands nowhere else."""
+    draw = np.random.default_rng(3)
+    passages = [[f"p{p} line {k}" for k in range(draw.integers(3, 7))] for p in range(12)]
+    texts = []
+    for doc in range(60):
+        body = []
+        for part in range(4):
+            body += [f"own {doc}.{part}.{k}" for k in range(draw.integers(1, 4))]
+            if draw.random() < 0.5:
+                body += passages[draw.integers(0, 12)]
+        texts.append(body)
+    seen, expected = set(), []
+    for body in texts:
+        left = []
+        for line in body:
+            if line.startswith("own") or line not in seen:
+                left.append(line)
+            seen.add(line)
+        expected.append("\n".join(left))
+    rows = dict(lines.remove_repeated_lines(spark.createDataFrame([(k, "\n".join(t)) for k, t in enumerate(texts)], "doc_id long, text string")).collect())
+    assert [rows[k] for k in range(60)] == expected
+
+
 def test_pieces_equal_the_reference_library(spark, odd, empty, small_dir):
     import sentencepiece
     library = sentencepiece.SentencePieceProcessor(model_file=model())
@@ -140,6 +179,17 @@ def test_pieces_equal_the_reference_library(spark, odd, empty, small_dir):
     assert pieces.encode_texts(empty, model()).columns == [*empty.columns, "piece_ids", "round_trip"]
 
 
+def test_pieces_of_the_null_character_and_clashing_columns(spark):
+    import sentencepiece
+    library = sentencepiece.SentencePieceProcessor(model_file=model())
+    texts = ["hello wo\0rld again", "\0", "\0\0 a\0"]
+    docs = spark.createDataFrame([(t, "x", 1) for t in texts], "text string, Piece_ids string, round_trip int")
+    found = pieces.encode_texts(docs, model())
+    assert found.columns == ["text", "piece_ids", "round_trip"]
+    for r in found.collect():
+        assert r["round_trip"] and min(r["piece_ids"]) >= 0 and library.id_to_piece(r["piece_ids"]).count("<0x00>") == r["text"].count("\0")
+
+
 def luhn(digits: str) -> bool:
     twice = [int(c) * (1 + k % 2) for k, c in enumerate(reversed(digits))]
     return sum(x - 9 * (x > 9) for x in twice) % 10 == 0
@@ -169,6 +219,10 @@ def test_terms_that_disclose_an_address_are_replaced(spark):
     assert clean[50] == "Meet [term] there"
     assert clean[0] == "red [term] answers at [email] on red"
     assert clean[100] == texts[7][1]
+    again = spark.createDataFrame([*texts, texts[0], (None, texts[0][1]), (None, texts[6][1])], "doc_id long, text string")
+    found = [(r["doc_id"], [(s["start"], s["end"]) for s in r["terms"]]) for r in privacy.find_personal_data(again).collect() if "Kowalczyk" in r["text"]]
+    assert sorted(x for x in found if x[0] == 0) == [(0, [(4, 13)])] * 2
+    assert sorted(x[1] for x in found if x[0] is None) == [[(4, 13)], [(5, 14)]]
 
 
 def test_toxicity_gradient_and_held_out_accuracy(spark, odd, empty, data_dir):
