@@ -5,9 +5,10 @@ is smaller than that of a neighbour.  These places depend on the lines around th
 only, so a passage has the same chunks wherever it stands, and any repeated run of
 three lines or more has one.  Where passages of 50 words could be shorter than that,
 nothing depends on the lines around: a line of 50 words or more is a chunk of its own,
-and so are any two neighbouring lines that hold as many together.  For chunks whose hashes repeat anywhere in the corpus, the bytes of the later one are
-compared with the first one's, and on from there to both sides, so that the whole
-passage goes, edges included.
+and so are any two neighbouring lines that hold as many together.  Hashes are counted
+first, and only the places of those that repeat anywhere in the corpus are kept.  There
+the bytes of the later chunk are compared with the first one's, and on from there to
+both sides, so that the whole passage goes, edges included.
 
 Defined cases: lines without a word are neither compared nor removed; the occurrence
 with the smallest id, then the first in its text, stays; null and empty texts and
@@ -103,7 +104,9 @@ def remove_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     """The documents, of the same columns, without passages that stand in an earlier one or earlier in the same text."""
     shared_dir(docs.sparkSession)
     texts = docs.select(F.col(doc_id).cast("long").alias("id"), F.col(text).alias("text")).where("id is not null and text is not null")
-    chunks = texts.mapInArrow(_chunks, "id long, at int, size int, hash long").checkpoint()
+    chunks = texts.mapInArrow(_chunks, "id long, at int, size int, hash long")
+    repeated = chunks.groupBy(F.col("hash").alias("id")).count().where("count > 1").select("id").checkpoint()
+    chunks = with_ids(chunks, "hash", repeated).checkpoint()
     firsts = (chunks.groupBy("hash").agg(F.min(F.struct("id", "at", "size")).alias("first"), F.max(F.struct("id", "at", "size")).alias("last"))
               .where("first != last").select("hash", "first"))
     wanted = firsts.groupBy(F.col("first.id").alias("id")).agg(F.collect_list(F.struct("first.at", "first.size", "hash")).cast(f"array<{_CHUNK}>").alias("wanted"))
