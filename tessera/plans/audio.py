@@ -39,6 +39,32 @@ def audio_spectrograms(spark: SparkSession, root: str) -> DataFrame:
     return spectrogram_rows(clips)
 
 
+def clip_tensors(clips: DataFrame, frame: int = FRAME, hop: int = HOP) -> DataFrame:
+    """Each clip's spectra as one ``[channels, frequencies, frames]`` tensor.
+
+    One shuffle brings a clip's channels together.  Repeated channels count once.  A clip
+    whose channels differ in their number of frames, or are shorter than one, gets no tensor.
+    """
+    def stack(clip: pd.DataFrame) -> pd.DataFrame:
+        clip = clip.drop_duplicates("channel").sort_values("channel")
+        spectra = [spectrogram_frames(np.asarray([] if samples is None else samples, dtype=np.float64), int(rate), frame, hop)
+                   for rate, samples in zip(clip["rate"], clip["samples"])]
+        frames = {len(psd) for psd in spectra}
+        shape = values = None
+        if len(frames) == 1 and frames != {0}:
+            tensor = np.stack(spectra).transpose(0, 2, 1)
+            shape, values = list(tensor.shape), tensor.ravel()
+        return pd.DataFrame([[clip["clip_id"].iloc[0], clip["channel"].to_numpy(), shape, values]], columns=["clip_id", "channels", "shape", "values"])
+
+    return clips.select("clip_id", "channel", "rate", "samples").groupBy("clip_id").applyInPandas(
+        stack, "clip_id bigint, channels array<int>, shape array<int>, values array<double>")
+
+
+def audio_clip_tensors(spark: SparkSession, root: str) -> DataFrame:
+    """All channels' spectra of each clip as one channel-first tensor, the form in which audio enters a model."""
+    return clip_tensors(read_table(spark, root, "audio_clips"))
+
+
 AUDIO_SPECTROGRAMS_SQL = """
 WITH a AS (SELECT DISTINCT ON (clip_id, channel) * FROM audio_clips WHERE len(samples) >= 256),
 p AS (SELECT clip_id, channel, rate, (len(samples) - 256) // 224 AS fmax, unnest(samples) AS x,
@@ -57,3 +83,13 @@ SELECT clip_id, channel, CAST(f AS INTEGER) AS frame,
   list((re * re + im * im) / (rate * w2) * CASE WHEN k BETWEEN 1 AND 127 THEN 2 ELSE 1 END ORDER BY k) AS psd
 FROM d, w2 GROUP BY clip_id, channel, f
 """
+
+AUDIO_CLIP_TENSORS_SQL = f"""
+WITH f AS ({AUDIO_SPECTROGRAMS_SQL}),
+c AS (SELECT clip_id, list(DISTINCT channel ORDER BY channel) AS channels FROM audio_clips GROUP BY clip_id),
+n AS (SELECT clip_id, count(*) AS voiced, min(n) AS n, max(n) AS most FROM (SELECT clip_id, channel, count(*) AS n FROM f GROUP BY ALL) GROUP BY clip_id),
+v AS (SELECT clip_id, list(x ORDER BY channel, k, frame) AS values FROM (SELECT clip_id, channel, frame, unnest(psd) AS x, unnest(range(129)) AS k FROM f) GROUP BY clip_id)
+SELECT clip_id, channels, CASE WHEN voiced = len(channels) AND n = most THEN [len(channels), 129, n] END AS shape,
+  CASE WHEN voiced = len(channels) AND n = most THEN values END AS values
+FROM c LEFT JOIN n USING (clip_id) LEFT JOIN v USING (clip_id)
+"""
