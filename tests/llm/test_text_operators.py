@@ -9,6 +9,7 @@ from collections import Counter
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -66,6 +67,40 @@ def test_near_duplicates_are_complete_where_the_forest_links_nothing(spark, monk
     assert [found[k]["component_id"] for k in range(len(texts))] == [0] * 15 + list(range(15, 35))
 
 
+def test_links_between_near_copies_grow_with_groups_and_not_with_pairs(spark, monkeypatch):
+    forest, sharing, possible = neardup._neighbours, neardup._sharing, []
+
+    def first_thirty(reach, percent):
+        run = forest(reach, percent)
+        return lambda batches: (b.filter(pa.array(b.column("b").to_numpy() < 30)) for b in run(batches))
+
+    def counted(*given):
+        links = sharing(*given).checkpoint()
+        possible.append(links.count())
+        return links
+
+    monkeypatch.setattr(neardup, "_neighbours", first_thirty)
+    monkeypatch.setattr(neardup, "_sharing", counted)
+    monkeypatch.setattr(neardup, "BLOCK", 7)
+    base = [f"w{k}" for k in range(1000)]
+    # Made up: 30 texts that differ in their last word, 10 that have 77 % in common with each of them, and 5 that have 81 %.
+    texts = [" ".join([*base, f"end{k}"]) for k in range(30)]
+    for k in range(15):
+        changed = set(range(k, 1000, 15)[:65 if k < 10 else 50])
+        texts.append(" ".join(f"x{k}.{j}" if j in changed else w for j, w in enumerate(base)))
+    found = by_id(neardup.near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), size=2))
+    assert [found[k]["component_id"] for k in range(45)] == [0] * 30 + list(range(30, 40)) + [0] * 5
+    assert 0 < possible[0] < 10 * 30
+
+
+def test_connecting_keeps_a_link_for_every_two_parts_that_meet():
+    a, b = np.array([0, 1, 0, 3, 4, 5, 3]), np.array([1, 2, 2, 4, 3, 5, 0])
+    part = np.arange(7)
+    assert len(neardup.connecting(part, a, b)) == 4
+    assert part.tolist() == [0, 0, 0, 0, 0, 5, 6]
+    assert len(neardup.connecting(part, a, b)) == 0
+
+
 def test_near_duplicates_match_all_pairs(spark, odd, empty):
     draw = np.random.default_rng(5)
     texts = []
