@@ -58,7 +58,7 @@ def test_rules_keep_prose_and_reject_junk(spark, sf_dir):
 
 def test_near_duplicates_are_complete_where_the_forest_links_nothing(spark, monkeypatch):
     monkeypatch.setattr(neardup, "_neighbours", lambda reach, percent: lambda batches: (b.select([2, 2]).rename_columns(["a", "b"]).slice(0, 0) for b in batches))
-    monkeypatch.setattr(neardup, "BLOCK", 7, raising=False)
+    monkeypatch.setattr(neardup, "BLOCK", 7)
     base = [f"w{k}" for k in range(61)]
     # Made up: each text differs from the next in one more word, so only close ones are linked; the last 20 stand alone.
     texts = [" ".join([f"x{j}" if j < k else w for j, w in enumerate(base)]) for k in range(0, 60, 4)]
@@ -137,6 +137,33 @@ def test_components_of_a_long_path_and_a_star(spark):
     assert found == {**{k: 100 for k in range(100, 161)}, **{k: 200 for k in range(200, 260)}}
 
 
+def test_components_of_few_links_take_few_tasks(spark, monkeypatch):
+    rng = np.random.default_rng(5)
+    links = [(int(a), int(b)) for a, b in rng.integers(0, 600, (400, 2))] + [(k, k + 1) for k in range(700, 760)]
+    smallest = {x: x for link in links if link[0] != link[1] for x in link}
+    for _ in smallest:
+        for a, b in links:
+            if a != b:
+                smallest[a] = smallest[b] = min(smallest[a], smallest[b])
+    settings = {"spark.sql.shuffle.partitions": "40", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {key: spark.conf.get(key) for key in settings}
+    context, tracker = spark.sparkContext, spark.sparkContext.statusTracker()
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        context.setJobGroup("few links", "components of few links")
+        found = components(spark.createDataFrame(links, "a long, b long"))
+        stages = {stage for job in tracker.getJobIdsForGroup("few links") for stage in tracker.getJobInfo(job).stageIds}
+        assert sum(info.numCompletedTasks for info in map(tracker.getStageInfo, stages) if info) < 1_000
+        assert dict(found.collect()) == smallest
+        monkeypatch.setattr("tessera.llm.components.SENT_LINKS", 0)
+        assert dict(components(spark.createDataFrame(links, "a long, b long")).collect()) == smallest
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
 def test_repeated_passages_go_and_first_ones_stay(spark, odd, empty):
     texts = [(1, "a b\nc d\ne f\ng h"), (2, "x\na b\nc d\ne f\ny z"), (3, "a b\n\nq"), (None, "a b\nc d\ne f"), (4, "m n\n" * 5), (5, "w " * 60 + "\nhh"), (6, "uu\n" + "w " * 60)]
     rows = lines.remove_repeated_lines(spark.createDataFrame(texts, "doc_id long, text string")).collect()
